@@ -20,7 +20,7 @@ from ratecraft.operators.effects import SIX_KEYS, EffectModel, best_lambda, fit_
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.metrics import calibration, pearson
 from ratecraft.operators.ranking import first_rows
-from ratecraft.plans.common import dev, part, split
+from ratecraft.plans.common import SPLIT_CTE, dev, part, split
 from ratecraft.session import new_path, write_table
 
 KEY_COLUMNS = ["user_id", "item_id", "ts", "rating"]
@@ -249,3 +249,196 @@ def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     board = _one_row(spark, "step int, method string, split string, n bigint, lam double, rmse double", rows)
     return write_table(board, new_path(spark, "leaderboard"))
 
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------
+# The sequential effects written out row by row for every lambda (a cross join
+# with the grid), scored with unseen keys adding 0.  It states the model's
+# definition plainly; the Spark jobs compute the same numbers without
+# multiplying rows by the grid.
+
+_SIX = ["item_id", "user_id", "genres", "age", "item_id", "week"]
+
+
+def _fit_sql(p: str, train: str, lams: str, keys: list[str]) -> str:
+    parts = [
+        f""",
+{p}_mu AS (SELECT avg(rating) AS mu FROM {train}),
+{p}_r0 AS (
+  SELECT t.user_id, t.item_id, t.genres, t.age, t.week, l.lam, t.rating - m.mu AS res
+  FROM {train} t CROSS JOIN {lams} l CROSS JOIN {p}_mu m
+)"""
+    ]
+    for j, k in enumerate(keys, start=1):
+        parts.append(
+            f""",
+{p}_b{j} AS (SELECT lam, {k}, sum(res) / (count(*) + lam) AS b FROM {p}_r{j - 1} GROUP BY lam, {k}),
+{p}_r{j} AS (
+  SELECT r.* REPLACE (r.res - b.b AS res) FROM {p}_r{j - 1} r
+  JOIN {p}_b{j} b ON r.lam = b.lam AND r.{k} IS NOT DISTINCT FROM b.{k}
+)"""
+        )
+    return "".join(parts)
+
+
+def _score_sql(p: str, rows: str, lams: str, keys: list[str]) -> str:
+    joins = "\n".join(
+        f"  LEFT JOIN {p}_b{j} b{j} ON b{j}.lam = l.lam AND b{j}.{k} IS NOT DISTINCT FROM h.{k}"
+        for j, k in enumerate(keys, start=1)
+    )
+    cols = ",\n".join(
+        f"    m.mu + {' + '.join(f'coalesce(b{i}.b, 0)' for i in range(1, j + 1))} AS p{j}"
+        for j in range(1, len(keys) + 1)
+    )
+    return f""",
+{p}_score AS (
+  SELECT h.user_id, h.item_id, h.ts, h.rating, l.lam, m.mu AS p0,
+{cols}
+  FROM {rows} h CROSS JOIN {lams} l CROSS JOIN {p}_mu m
+{joins}
+)"""
+
+
+_GRID = """,
+grid AS (SELECT CAST(range AS DOUBLE) * 0.25 AS lam FROM range(29))"""
+
+_TUNED_CTE = (
+    _GRID
+    + _fit_sql("t", "train", "grid", _SIX)
+    + _score_sql("t", "test", "grid", _SIX)
+    + """,
+curve AS (
+  SELECT lam, count(*) AS n,
+         sqrt(avg(power(rating - p0, 2))) AS r0, sqrt(avg(power(rating - p1, 2))) AS r1,
+         sqrt(avg(power(rating - p2, 2))) AS r2, sqrt(avg(power(rating - p6, 2))) AS r6
+  FROM t_score GROUP BY lam
+),
+best2 AS (SELECT lam, r2 AS rmse FROM curve ORDER BY round(r2, 12 - CAST(ceil(log10(r2)) AS INTEGER)), lam LIMIT 1),
+best6 AS (SELECT lam, r6 AS rmse FROM curve ORDER BY round(r6, 12 - CAST(ceil(log10(r6)) AS INTEGER)), lam LIMIT 1),
+final_lam AS (SELECT lam FROM best6)"""
+    + _fit_sql("f", "dev", "final_lam", _SIX)
+    + _score_sql("f", "validation", "final_lam", _SIX)
+)
+
+LEADERBOARD_SQL = (
+    SPLIT_CTE
+    + _TUNED_CTE
+    + """
+SELECT 1 AS step, 'mean' AS method, 'test' AS split, n, 0.0 AS lam, r0 AS rmse FROM curve WHERE lam = 0
+UNION ALL SELECT 2, 'item', 'test', n, 0.0, r1 FROM curve WHERE lam = 0
+UNION ALL SELECT 3, 'item+user', 'test', n, 0.0, r2 FROM curve WHERE lam = 0
+UNION ALL SELECT 4, 'regularised item+user', 'test', (SELECT n FROM curve LIMIT 1), lam, rmse FROM best2
+UNION ALL SELECT 5, 'six effects', 'test', (SELECT n FROM curve LIMIT 1), lam, rmse FROM best6
+UNION ALL SELECT 6, 'final', 'validation', count(*), any_value(lam), sqrt(avg(power(rating - p6, 2))) FROM f_score"""
+)
+
+TUNE_ITEM_USER_SQL = SPLIT_CTE + _TUNED_CTE + "\nSELECT lam, r2 AS rmse FROM curve"
+
+TUNE_FULL_MODEL_SQL = SPLIT_CTE + _TUNED_CTE + "\nSELECT lam, r6 AS rmse FROM curve"
+
+BEST_LAMBDA_SQL = (
+    SPLIT_CTE
+    + _TUNED_CTE
+    + "\nSELECT 'item+user' AS model, lam, rmse FROM best2 UNION ALL SELECT 'six effects', lam, rmse FROM best6"
+)
+
+MEAN_MODEL_SQL = SPLIT_CTE + _TUNED_CTE + "\nSELECT (SELECT mu FROM t_mu) AS mu, n, r0 AS rmse FROM curve WHERE lam = 0"
+
+ITEM_MODEL_SQL = SPLIT_CTE + _TUNED_CTE + "\nSELECT n, r1 AS rmse FROM curve WHERE lam = 0"
+
+ITEM_USER_MODEL_SQL = SPLIT_CTE + _TUNED_CTE + "\nSELECT n, r2 AS rmse FROM curve WHERE lam = 0"
+
+VALIDATE_FINAL_MODEL_SQL = (
+    SPLIT_CTE + _TUNED_CTE + "\nSELECT user_id, item_id, ts, rating, lam, p6 AS prediction FROM f_score"
+)
+
+IMPROVEMENT_SQL = (
+    SPLIT_CTE
+    + _TUNED_CTE
+    + """,
+fin AS (SELECT sqrt(avg(power(rating - p6, 2))) AS final_rmse FROM f_score),
+mean_r AS (SELECT r0 AS mean_rmse FROM curve WHERE lam = 0)
+SELECT final_rmse, mean_rmse, CASE WHEN mean_rmse <> 0 THEN (1 - final_rmse / mean_rmse) * 100 END AS improvement
+FROM fin, mean_r"""
+)
+
+PREDICTION_CORRELATION_SQL = (
+    SPLIT_CTE
+    + _TUNED_CTE
+    + """,
+c AS (
+  SELECT count(*) AS n,
+         CASE WHEN stddev_samp(rating) > 0 AND stddev_samp(p6) > 0
+              THEN covar_samp(rating, p6) / (stddev_samp(rating) * stddev_samp(p6)) END AS r
+  FROM f_score
+)
+SELECT n, r, round_even(r, 3) AS r_3 FROM c"""
+)
+
+PREDICTION_SAMPLE_SQL = (
+    SPLIT_CTE
+    + _TUNED_CTE
+    + """
+SELECT CAST(row_number() OVER (ORDER BY user_id, item_id, ts, rating) AS INTEGER) AS position,
+       user_id, item_id, ts, rating, p6 AS prediction
+FROM f_score ORDER BY user_id, item_id, ts, rating LIMIT 10000"""
+)
+
+
+def _effect_sql(position: int) -> str:
+    key = _SIX[position - 1]
+    return (
+        SPLIT_CTE
+        + """,
+lam55 AS (SELECT 5.5::DOUBLE AS lam)"""
+        + _fit_sql("e", "train", "lam55", _SIX[:position])
+        + f""",
+n_of AS (SELECT {key}, count(*) AS n FROM train GROUP BY {key})
+SELECT b.{key}, n_of.n, b.b AS effect FROM e_b{position} b JOIN n_of ON b.{key} IS NOT DISTINCT FROM n_of.{key}"""
+    )
+
+
+ITEM_EFFECT_SQL = _effect_sql(1)
+USER_EFFECT_SQL = _effect_sql(2)
+GENRE_EFFECT_SQL = _effect_sql(3)
+AGE_EFFECT_SQL = _effect_sql(4)
+RATE_EFFECT_SQL = _effect_sql(5)
+WEEK_EFFECT_SQL = _effect_sql(6)
+
+PREDICT_TEST_SQL = (
+    SPLIT_CTE
+    + """,
+lam55 AS (SELECT 5.5::DOUBLE AS lam)"""
+    + _fit_sql("e", "train", "lam55", _SIX)
+    + _score_sql("e", "test", "lam55", _SIX)
+    + "\nSELECT user_id, item_id, ts, rating, p6 AS prediction FROM e_score"
+)
+
+CALIBRATION_LINE_SQL = (
+    SPLIT_CTE
+    + _TUNED_CTE
+    + """,
+s AS (
+  SELECT regr_count(p6, rating) AS n, regr_sxx(p6, rating) AS sxx, regr_sxy(p6, rating) AS sxy,
+         regr_syy(p6, rating) AS syy, regr_avgx(p6, rating) AS mx, regr_avgy(p6, rating) AS my
+  FROM f_score
+)
+SELECT n, sxy / nullif(sxx, 0) AS slope, my - sxy / nullif(sxx, 0) * mx AS intercept,
+       CASE WHEN n > 2 THEN sqrt(greatest(syy - sxy * sxy / nullif(sxx, 0), 0) / (n - 2) / nullif(sxx, 0)) END AS se_slope,
+       sxy * sxy / nullif(sxx * syy, 0) AS r2
+FROM s"""
+)
+
+UNMATCHED_KEYS_SQL = (
+    SPLIT_CTE
+    + """
+SELECT 1 AS position, 'item_id' AS key,
+       count(*) FILTER (WHERE item_id NOT IN (SELECT item_id FROM train)) AS missing, count(*) AS rows FROM test
+UNION ALL SELECT 2, 'user_id', count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM train)), count(*) FROM test
+UNION ALL SELECT 3, 'genres', count(*) FILTER (WHERE NOT EXISTS
+    (SELECT 1 FROM train t WHERE t.genres IS NOT DISTINCT FROM test.genres)), count(*) FROM test
+UNION ALL SELECT 4, 'age', count(*) FILTER (WHERE NOT EXISTS
+    (SELECT 1 FROM train t WHERE t.age IS NOT DISTINCT FROM test.age)), count(*) FROM test
+UNION ALL SELECT 5, 'item_id', count(*) FILTER (WHERE item_id NOT IN (SELECT item_id FROM train)), count(*) FROM test
+UNION ALL SELECT 6, 'week', count(*) FILTER (WHERE week NOT IN (SELECT week FROM train)), count(*) FROM test"""
+)
