@@ -148,14 +148,18 @@ def fit_effects(
     item_key: str = "item_id",
     item_attributes: tuple[str, ...] = ITEM_ATTRIBUTES,
     rating: str = "rating",
+    step_lams: list[list[float]] | None = None,
 ) -> EffectModel:
     """Fit the sequential shrunken effects of ``keys`` for every lambda in ``lams``.
 
     ``item_attributes`` name columns that are functions of ``item_key``
     (constant per item); their effects are fitted on the per-item table.
-    Pass a materialized ``rows``: it is read once per pass.
+    ``step_lams`` optionally gives each step its own penalty per slot
+    (``step_lams[j][s]`` for step j in slot s); by default every step uses
+    ``lams``.  Pass a materialized ``rows``: it is read once per pass.
     """
     size = len(lams)
+    per_step = step_lams if step_lams is not None else [lams] * len(keys)
     item_level = {item_key, *[a for a in item_attributes if a in keys]}
     attrs = [a for a in item_attributes if a in keys]
     needed = [rating, *sorted({*keys, item_key} if item_level & set(keys) else set(keys))]
@@ -181,7 +185,8 @@ def fit_effects(
             total = _add(total, F.coalesce(F.col(t.columns[1]), _zeros(size)))
         return r.withColumn("_res", F.transform(total, lambda e: F.col(rating) - F.lit(mu) - e))
 
-    for key in keys:
+    for step, key in enumerate(keys):
+        step_lam = per_step[step]
         if key in item_level:
             if not item_fresh:
                 group = [item_key, *attrs]
@@ -206,7 +211,7 @@ def fit_effects(
                 item_rows = item_tbl.count()
                 item_fresh = True
             eff = item_tbl.groupBy(key).agg(F.sum("n").alias("n"), _array_sums("res", size).alias("_sums"))
-            eff = materialize(eff.select(key, "n", _shrink("_sums", "n", lams).alias("eff")))
+            eff = materialize(eff.select(key, "n", _shrink("_sums", "n", step_lam).alias("eff")))
             eff_rows = eff.count()
             model.steps.append(EffectStep(key, eff, eff_rows))
             upd = lookup(item_tbl, eff.select(key, F.col("eff").alias("_e")), [key], table_rows=eff_rows)
@@ -217,10 +222,10 @@ def fit_effects(
         else:
             r = row_residuals(with_items=True)
             eff = r.groupBy(key).agg(F.count(F.lit(1)).alias("n"), _array_sums("_res", size).alias("_sums"))
-            eff = materialize(eff.select(key, "n", _shrink("_sums", "n", lams).alias("eff")))
-            step = EffectStep(key, eff, eff.count())
-            model.steps.append(step)
-            row_steps.append(step)
+            eff = materialize(eff.select(key, "n", _shrink("_sums", "n", step_lam).alias("eff")))
+            fitted = EffectStep(key, eff, eff.count())
+            model.steps.append(fitted)
+            row_steps.append(fitted)
             item_fresh = False
     return model
 
