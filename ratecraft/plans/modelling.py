@@ -442,3 +442,22 @@ UNION ALL SELECT 4, 'age', count(*) FILTER (WHERE NOT EXISTS
 UNION ALL SELECT 5, 'item_id', count(*) FILTER (WHERE item_id NOT IN (SELECT item_id FROM train)), count(*) FROM test
 UNION ALL SELECT 6, 'week', count(*) FILTER (WHERE week NOT IN (SELECT week FROM train)), count(*) FROM test"""
 )
+
+
+def top_n_suggestions(spark: SparkSession, folder: str, lam: float = DEFAULT_LAM, k: int = 10) -> DataFrame:
+    """Per dev user, the k catalogue items not rated in dev with the highest predicted rating.
+
+    The six effects are fitted on dev; the week effect is left out (no time).
+    Candidates are items with a dev row and a catalogue entry.
+    """
+    from ratecraft.operators.suggestions import top_unrated
+
+    s = split(spark, folder)
+    rows = dev(s.table)
+    model = fit_effects(rows, SIX_KEYS, [lam])
+    items = rows.filter(F.col("title").isNotNull()).select("item_id", "genres", "age").distinct()
+    no_week = EffectModel(0.0, model.lams, [st for st in model.steps if st.key not in ("user_id", "week")])
+    item_scores = no_week.predictions(items).select("item_id", F.col("pred")[0].alias("s"))
+    user_eff = model.effect_table(2).select("user_id", (F.lit(model.mu) + F.col("effect")).alias("base"))
+    rated = rows.select("user_id", "item_id").distinct()
+    return top_unrated(rated, item_scores, user_eff, k)
