@@ -51,6 +51,11 @@ def _array_sums(c: str, size: int) -> Column:
     return F.array(*[F.sum(F.col(c)[i]) for i in range(size)])
 
 
+def _row_bytes(size: int) -> int:
+    """Estimated bytes of one effect-table row: a key, a count and ``size`` doubles."""
+    return 48 + 8 * size
+
+
 def _shrink(sums: str, n: str, lams: list[float]) -> Column:
     lam_arr = F.array(*[F.lit(float(v)) for v in lams])
     return F.zip_with(F.col(sums), lam_arr, lambda s, lam: s / (F.col(n).cast("double") + lam))
@@ -115,7 +120,7 @@ class EffectModel:
         missing = F.lit(False)
         for i, (key, table, n) in enumerate(self._merged(prefix)):
             name = f"_eff{i}"
-            out = lookup(out, table.withColumnRenamed("eff", name), [key], table_rows=n)
+            out = lookup(out, table.withColumnRenamed("eff", name), [key], table_rows=n, row_bytes=_row_bytes(self.size))
             total = _add(total, F.coalesce(F.col(name), _zeros(self.size)))
             missing = missing | F.col(name).isNull()
         pred = total if unseen == "zero" else F.when(~missing, total)
@@ -181,7 +186,7 @@ def fit_effects(
             tables.append((item_key, item_tbl.select(item_key, F.col("off").alias("_ri")), item_rows))
         tables.sort(key=lambda t: -t[2])
         for key, t, n in tables:
-            r = lookup(r, t, [key], table_rows=n)
+            r = lookup(r, t, [key], table_rows=n, row_bytes=_row_bytes(size))
             total = _add(total, F.coalesce(F.col(t.columns[1]), _zeros(size)))
         return r.withColumn("_res", F.transform(total, lambda e: F.col(rating) - F.lit(mu) - e))
 
@@ -203,7 +208,7 @@ def fit_effects(
                     fresh = fresh.withColumn("off", _zeros(size))
                 else:
                     prev = item_tbl.select(item_key, F.col("off").alias("_off"))
-                    fresh = lookup(fresh, prev, [item_key], table_rows=item_rows)
+                    fresh = lookup(fresh, prev, [item_key], table_rows=item_rows, row_bytes=_row_bytes(size))
                     fresh = fresh.withColumn("off", F.coalesce(F.col("_off"), _zeros(size))).withColumn(
                         "res", F.zip_with("res", "off", lambda s, o: s - o * F.col("n"))
                     ).drop("_off")
@@ -214,7 +219,7 @@ def fit_effects(
             eff = materialize(eff.select(key, "n", _shrink("_sums", "n", step_lam).alias("eff")))
             eff_rows = eff.count()
             model.steps.append(EffectStep(key, eff, eff_rows))
-            upd = lookup(item_tbl, eff.select(key, F.col("eff").alias("_e")), [key], table_rows=eff_rows)
+            upd = lookup(item_tbl, eff.select(key, F.col("eff").alias("_e")), [key], table_rows=eff_rows, row_bytes=_row_bytes(size))
             upd = upd.withColumn("res", F.zip_with("res", "_e", lambda s, e: s - e * F.col("n"))).withColumn(
                 "off", _add(F.col("off"), F.col("_e"))
             )

@@ -11,21 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is broadcast to every executor.  Effect tables
-# carry one double per lambda, so 2 M rows stay well under a few hundred MB.
-BROADCAST_ROWS = 2_000_000
+# Largest table, in estimated bytes, that is broadcast to every executor.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Estimated bytes per row when the caller gives no width (a key and a few numbers).
+DEFAULT_ROW_BYTES = 64
 
-def sized_broadcast(table: DataFrame, rows: int | None = None, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(table)`` when its known row count is at most ``max_rows``.
+
+def sized_broadcast(
+    table: DataFrame, rows: int | None = None, row_bytes: int = DEFAULT_ROW_BYTES, max_bytes: int | None = None
+) -> DataFrame:
+    """``broadcast(table)`` when its known size (rows x row width) fits ``max_bytes``.
 
     ``rows`` is the row count of a materialized table.  Without it no hint is
     given: adaptive execution then measures the shuffled side at runtime and
     broadcasts it only if it is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
+    Beyond the budget the join stays a shuffle join, whose hot partitions
+    adaptive execution splits.
     """
     if rows is None:
         return table
-    return F.broadcast(table) if rows <= max_rows else table
+    budget = BROADCAST_BYTES if max_bytes is None else max_bytes
+    return F.broadcast(table) if rows * row_bytes <= budget else table
 
 
 def lookup(
@@ -34,7 +41,7 @@ def lookup(
     keys: list[str],
     how: str = "left",
     table_rows: int | None = None,
-    max_rows: int = BROADCAST_ROWS,
+    row_bytes: int = DEFAULT_ROW_BYTES,
 ) -> DataFrame:
     """Attach ``table`` to ``rows`` on ``keys``, where NULL matches NULL.
 
@@ -42,7 +49,7 @@ def lookup(
     its checked size allows it (see ``sized_broadcast``).
     """
     right = table.select(*[F.col(k).alias(f"__k_{k}") for k in keys], *[c for c in table.columns if c not in keys])
-    right = sized_broadcast(right, table_rows, max_rows)
+    right = sized_broadcast(right, table_rows, row_bytes)
     cond = None
     for k in keys:
         c = rows[k].eqNullSafe(right[f"__k_{k}"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators.cleaning import valid_ratings
 from ratecraft.operators.enrich import enrich
 from ratecraft.operators.split import ThreeWaySplit, three_way_split
-from ratecraft.session import materialize
+from ratecraft.session import new_path, write_table
 from ratecraft.sources import tables
 
 
@@ -24,14 +24,19 @@ def valid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """The enriched ratings, checkpointed."""
-    return materialize(enrich(valid(spark, folder), tables.catalogue(spark, folder)))
+    """The enriched ratings, written as Parquet under the shared folder and read back."""
+    return write_table(enrich(valid(spark, folder), tables.catalogue(spark, folder)), new_path(spark, "enriched"))
 
 
 def split(spark: SparkSession, folder: str) -> ThreeWaySplit:
-    """Validation, test and train rows of the enriched ratings."""
+    """Validation, test and train rows of the enriched ratings.
+
+    The split table is written as Parquet partitioned by ``split``, so a job
+    reading only train (or only validation) prunes the other partitions and
+    reads only the columns it uses.
+    """
     s = three_way_split(enriched(spark, folder))
-    s.table = materialize(s.table)
+    s.table = write_table(s.table, new_path(spark, "split"), partition_by=["split"])
     return s
 
 

@@ -131,3 +131,14 @@ def test_unseen_keys(spark):
     zero = model.predictions(hold).first()["pred"][0]
     assert zero == pytest.approx(3.0)
     assert model.predictions(hold, unseen="null").first()["pred"] is None
+
+
+def test_shuffle_join_path_gives_same_effects(spark, fitted, monkeypatch):
+    from ratecraft.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    again = fit_effects(frame(spark, TRAIN), ["item_id", "user_id"], [0.0, 1.0, 2.0])
+    for i in range(3):
+        assert effects(again, 2, i) == pytest.approx(effects(fitted, 2, i))
+    n, curves = again.rmse(frame(spark, TEST), [2])
+    assert curves[2] == pytest.approx([0.586302, 0.396746, 0.564787], abs=1e-6)
