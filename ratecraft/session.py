@@ -48,6 +48,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stash(df: DataFrame, name: str) -> DataFrame:
+    """Cut the lineage of a large intermediate by writing it as Parquet in the shared folder.
+
+    Unlike an RDD checkpoint, the Parquet copy is compressed and later scans
+    read only the columns and rows they need.
+    """
+    return write_table(df, new_path(df.sparkSession, name))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back."""
     writer = df.write.mode("overwrite")
