@@ -54,26 +54,118 @@ def overview(rows: DataFrame) -> DataFrame:
     )
 
 
+# Rank accuracy of the bracketing pass of ``exact_quantiles``.
+BRACKET_ACCURACY = 100_000
+
+
+def exact_quantiles(rows: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """Linearly interpolated quantiles (position 1 + p (n - 1)) of several columns, exactly.
+
+    Holding every distinct value would not fit for ids or times, so the
+    order statistics are found in passes whose state stays small:
+
+    1. ``percentile_approx`` brackets each needed rank within 1/accuracy of n;
+    2. one aggregate counts the values below each bracket, and a grouped
+       count returns only the distinct values inside the brackets.
+
+    The k-th value is then read off exactly from the counts.
+    """
+    sizes = rows.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
+
+    def probe_pair(p: float, n: int) -> tuple[float, float]:
+        # Rank error of the sketch plus the gap between 1 + p (n - 1) and p n.
+        margin = 3.0 / BRACKET_ACCURACY + 2.0 / max(n, 1)
+        return min(1.0, max(0.0, p - margin)), min(1.0, max(0.0, p + margin))
+
+    aggs = []
+    for c in columns:
+        n = sizes[c]
+        if n:
+            probes = sorted({v for p in probs for v in probe_pair(p, n)})
+            aggs.append(F.percentile_approx(F.col(c).cast("double"), probes, BRACKET_ACCURACY).alias(c))
+    first = rows.agg(*aggs).first() if aggs else None
+    brackets = {}
+    for c in columns:
+        n = sizes[c]
+        if not n:
+            continue
+        probes = sorted({v for p in probs for v in probe_pair(p, n)})
+        approx = dict(zip(probes, first[c]))
+        brackets[c] = (n, [tuple(approx[v] for v in probe_pair(p, n)) for p in probs])
+    if not brackets:
+        return {c: [None] * len(probs) for c in columns}
+    below = rows.agg(
+        *[
+            F.count_if(F.col(c).cast("double") < F.lit(lo)).alias(f"{c}__{i}")
+            for c, (_, br) in brackets.items()
+            for i, (lo, _) in enumerate(br)
+        ]
+    ).first()
+    parts = []
+    for c, (_, br) in brackets.items():
+        x = F.col(c).cast("double")
+        inside = F.lit(False)
+        for lo, hi in br:
+            inside = inside | ((x >= F.lit(lo)) & (x <= F.lit(hi)))
+        parts.append(rows.select(F.lit(c).alias("column"), x.alias("v")).filter(inside))
+    union = parts[0]
+    for p_ in parts[1:]:
+        union = union.unionByName(p_)
+    counted = union.groupBy("column", "v").agg(F.count(F.lit(1)).alias("c")).collect()
+    values: dict[str, list[tuple[float, int]]] = {}
+    for r in counted:
+        values.setdefault(r["column"], []).append((r["v"], r["c"]))
+    out = {}
+    for c in columns:
+        if c not in brackets:
+            out[c] = [None] * len(probs)
+            continue
+        n, br = brackets[c]
+        vals = sorted(values.get(c, []))
+        result = []
+        for i, p in enumerate(probs):
+            lo, hi = br[i]
+            start = below[f"{c}__{i}"]
+            in_range = [(v, k) for v, k in vals if lo <= v <= hi]
+
+            def order_stat(k: int) -> float:
+                seen = start
+                for v, cnt in in_range:
+                    seen += cnt
+                    if seen >= k:
+                        return v
+                raise ValueError("order statistic outside its bracket")
+
+            h = 1 + p * (n - 1)
+            k = int(h // 1)
+            lower = order_stat(k)
+            upper = order_stat(min(k + 1, n))
+            result.append(lower + (h - k) * (upper - lower))
+        out[c] = result
+    return out
+
+
 def column_summary(rows: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Per numeric column: min, quartiles (linear interpolation), mean, max, NULL count.
 
-    One aggregate pass computes all columns; the result is transposed on the
-    driver (a fixed number of values) into one row per column.
+    One aggregate computes the moments of all columns; the quartiles come
+    from ``exact_quantiles``.  The result is transposed on the driver (a
+    fixed number of values) into one row per column.
     """
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
         aggs += [
             F.min(x).alias(f"{c}__min"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
             F.avg(x).alias(f"{c}__mean"),
             F.max(x).alias(f"{c}__max"),
             F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
         ]
     row = rows.agg(*aggs).first()
+    quartiles = exact_quantiles(rows, columns, [0.25, 0.5, 0.75])
     out = []
     for c in columns:
-        q = row[f"{c}__q"] or [None, None, None]
+        q = quartiles[c]
         out.append((c, row[f"{c}__min"], q[0], q[1], row[f"{c}__mean"], q[2], row[f"{c}__max"], row[f"{c}__nulls"]))
     schema = "column string, min double, q1 double, median double, mean double, q3 double, max double, nulls bigint"
     return rows.sparkSession.createDataFrame(out, schema)

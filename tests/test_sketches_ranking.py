@@ -46,3 +46,14 @@ def test_global_positions_follow_order(spark):
     pos = global_positions(df, [F.col("s").desc(), F.col("k").asc()]).collect()
     ordered = sorted(pos, key=lambda r: (-r["s"], r["k"]))
     assert [r["position"] for r in ordered] == list(range(1, 5001))
+
+
+def test_exact_quantiles_interpolate(spark):
+    from ratecraft.operators.profile import exact_quantiles
+
+    df = spark.createDataFrame([(1.0, 5), (2.0, 5), (3.0, None), (4.0, 5)], "a double, b int")
+    q = exact_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75])
+    assert q["a"] == [1.75, 2.5, 3.25]
+    assert q["b"] == [5.0, 5.0, 5.0]
+    big = spark.range(200001).select((F.col("id") * 7 % 200001).cast("double").alias("x"))
+    assert exact_quantiles(big, ["x"], [0.1, 0.5])["x"] == [20000.0, 100000.0]
