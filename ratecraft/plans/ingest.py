@@ -166,3 +166,32 @@ last AS (
 )
 SELECT user_id, item_id, rating, ts FROM last WHERE NOT deleted"""
 )
+
+INGEST_CATALOGUE_LINES_SQL = r"""
+WITH c AS (
+  SELECT file, line_no, regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '^\s+|\s+$', '', 'g') AS s FROM catalogue_lines
+),
+f AS (
+  SELECT file, line_no,
+         CASE WHEN strpos(s, '::') = 0 THEN s ELSE substr(s, 1, strpos(s, '::') - 1) END AS f1,
+         CASE WHEN strpos(s, '::') = 0 THEN NULL ELSE substr(s, strpos(s, '::') + 2) END AS rest
+  FROM c
+),
+g AS (
+  SELECT file, line_no, f1,
+         CASE WHEN rest IS NULL THEN '' WHEN strpos(rest, '::') = 0 THEN rest ELSE substr(rest, 1, strpos(rest, '::') - 1) END AS title,
+         CASE WHEN rest IS NULL OR strpos(rest, '::') = 0 THEN '' ELSE substr(rest, strpos(rest, '::') + 2) END AS genres
+  FROM f
+)
+SELECT file, line_no, CASE WHEN regexp_full_match(f1, '[0-9]+') THEN TRY_CAST(f1 AS BIGINT) END AS item_id, title, genres,
+       (regexp_full_match(f1, '[0-9]+') AND TRY_CAST(f1 AS BIGINT) IS NOT NULL AND title <> '') AS valid
+FROM g"""
+
+FEED_EFFECT_REFRESH_SQL = (
+    "WITH merged AS ("
+    + MERGE_RATING_FEED_SQL
+    + """),
+mu AS (SELECT avg(rating) AS mu FROM merged)
+SELECT item_id, count(*) AS n, sum(rating - mu) / (count(*) + 5.5) AS effect, any_value(mu) AS mu
+FROM merged, mu GROUP BY item_id"""
+)

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators import histograms, profile, tags
 from ratecraft.plans.common import SPLIT_CTE, dev, split
-from ratecraft.session import materialize, new_path, write_table
+from ratecraft.session import new_path, write_table
 
 
 def dev_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The dev rows of the three-way split, checkpointed."""
-    return materialize(dev(split(spark, folder).table))
+    """The dev rows of the three-way split (a partition-pruned read of the written split table)."""
+    return dev(split(spark, folder).table)
 
 
 def item_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,3 +334,75 @@ b AS (
 SELECT CAST(g.range AS INTEGER) AS bin, origin + g.range * w AS lo, origin + g.range * w + w AS hi, coalesce(b.n, 0) AS n
 FROM range(30) g CROSS JOIN o LEFT JOIN b ON b.bin = g.range"""
 )
+
+
+def _bins_sql(source: str, x: str, entity: str, log: bool) -> str:
+    value = f"log10({x})" if log else x
+    lo = "power(10, origin + g.range * w)" if log else "origin + g.range * w"
+    hi = "power(10, origin + g.range * w + w)" if log else "origin + g.range * w + w"
+    return f"""(
+  WITH xs AS (SELECT CAST({value} AS DOUBLE) AS x FROM {source} WHERE {x} IS NOT NULL),
+  mm AS (SELECT min(x) AS lo, max(x) AS hi FROM xs),
+  w AS (SELECT lo, CASE WHEN hi = lo THEN 0.1 ELSE (hi - lo) / 29 END AS w FROM mm WHERE lo IS NOT NULL),
+  o AS (SELECT w, w / 2 + floor((lo - w / 2) / w) * w AS origin FROM w),
+  b AS (SELECT CAST(greatest(0, ceil((x - origin) / w - 1e-8) - 1) AS INTEGER) AS bin, count(*) AS n FROM xs, o GROUP BY 1)
+  SELECT '{entity}' AS entity, CAST(g.range AS INTEGER) AS bin, {lo} AS lo, {hi} AS hi, coalesce(b.n, 0) AS n
+  FROM range(30) g CROSS JOIN o LEFT JOIN b ON b.bin = g.range
+)"""
+
+
+ACTIVITY_HISTOGRAM_SQL = (
+    SPLIT_CTE
+    + """,
+ic AS (SELECT item_id, count(*) AS n FROM dev GROUP BY item_id),
+uc AS (SELECT user_id, count(*) AS n FROM dev GROUP BY user_id)
+SELECT * FROM """
+    + _bins_sql("ic", "n", "item", True)
+    + "\nUNION ALL SELECT * FROM "
+    + _bins_sql("uc", "n", "user", True)
+)
+
+MEAN_HISTOGRAM_SQL = (
+    SPLIT_CTE
+    + """,
+im AS (SELECT item_id, avg(rating) AS m FROM dev GROUP BY item_id),
+um AS (SELECT user_id, avg(rating) AS m FROM dev GROUP BY user_id),
+im_k AS (SELECT * FROM im WHERE (SELECT count(*) FROM im) >= 100),
+um_k AS (SELECT * FROM um WHERE (SELECT count(*) FROM um) >= 100)
+SELECT * FROM """
+    + _bins_sql("im_k", "m", "item", False)
+    + "\nUNION ALL SELECT * FROM "
+    + _bins_sql("um_k", "m", "user", False)
+)
+
+
+def _t975_sql(dof: str) -> str:
+    from ratecraft.functions.stats import T975, Z975
+
+    x = Z975
+    g = [
+        (x**3 + x) / 4,
+        (5 * x**5 + 16 * x**3 + 3 * x) / 96,
+        (3 * x**7 + 19 * x**5 + 17 * x**3 - 15 * x) / 384,
+        (79 * x**9 + 776 * x**7 + 1482 * x**5 - 1920 * x**3 - 945 * x) / 92160,
+    ]
+    table = ", ".join(repr(t) for t in T975)
+    expansion = f"{x!r} + {g[0]!r} / {dof} + {g[1]!r} / power({dof}, 2) + {g[2]!r} / power({dof}, 3) + {g[3]!r} / power({dof}, 4)"
+    return f"CASE WHEN {dof} < 1 THEN NULL WHEN {dof} <= 30 THEN list_extract([{table}], CAST({dof} AS INTEGER)) ELSE {expansion} END"
+
+
+TAG_MEAN_CI_SQL = (
+    SPLIT_CTE
+    + _TAGS_CTE
+    + f""",
+ci_ AS (
+  SELECT tag, n, mean, CASE WHEN n >= 2 THEN ({_t975_sql("CAST(n - 1 AS DOUBLE)")}) * s / sqrt(n) END AS half FROM stats_
+)
+SELECT tag, n, mean, mean - half AS ci_low, mean + half AS ci_high FROM ci_"""
+)
+
+RANK_TAGS_SQL = (
+    SPLIT_CTE
+    + _TAGS_CTE
+    + "\nSELECT tag, mean, CAST(row_number() OVER (ORDER BY mean, tag) AS INTEGER) AS position FROM stats_"
+)
