@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import row_key_hash
-from ratecraft.session import stash
+from ratecraft.session import materialize, stash
 
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -130,10 +130,11 @@ def cover_candidates(marked: DataFrame, cover_keys: tuple[str, ...] = ("user_id"
 def split_stage(rows: DataFrame, seed: int, p: float = 0.1) -> SplitStage:
     """One covered, stratified holdout stage, written to the shared folder.
 
-    The marking is cheap to recompute from ``rows`` (a hash and a comparison
-    per row), so only the covered result is written.
+    The marked rows are checkpointed because the coverage check reads them
+    three times (unmarked users, unmarked items, candidates); recomputing the
+    row hashes each time costs more than the checkpoint.
     """
-    marked = mark_candidates(rows, seed, p)
+    marked = materialize(mark_candidates(rows, seed, p))
     return SplitStage(stash(cover_candidates(marked), f"split-stage-{seed}"), seed)
 
 
