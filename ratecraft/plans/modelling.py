@@ -461,3 +461,45 @@ def top_n_suggestions(spark: SparkSession, folder: str, lam: float = DEFAULT_LAM
     user_eff = model.effect_table(2).select("user_id", (F.lit(model.mu) + F.col("effect")).alias("base"))
     rated = rows.select("user_id", "item_id").distinct()
     return top_unrated(rated, item_scores, user_eff, k)
+
+
+def weekly_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation RMSE of the final model per rating week, to see drift over time."""
+    f = final_fit(spark, folder)
+    weeks = part(f.tuning.table, "validation").select(*KEY_COLUMNS, "week")
+    scored = f.scored.join(weeks, KEY_COLUMNS)
+    return scored.groupBy("week").agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse")
+    )
+
+
+def activity_band_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation RMSE of the final model by the user's activity band, floor(log10(dev ratings))."""
+    f = final_fit(spark, folder)
+    activity = dev(f.tuning.table).groupBy("user_id").agg(F.count(F.lit(1)).alias("_m"))
+    banded = f.scored.join(activity, "user_id", "left").withColumn(
+        "band", F.floor(F.log10(F.coalesce(F.col("_m"), F.lit(1)).cast("double"))).cast("int")
+    )
+    return banded.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("user_id").alias("users"),
+        F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"),
+    )
+
+
+WEEKLY_RMSE_SQL = (
+    SPLIT_CTE
+    + _TUNED_CTE
+    + "\nSELECT v.week, count(*) AS n, sqrt(avg(power(f.rating - f.p6, 2))) AS rmse "
+    + "FROM f_score f JOIN validation v USING (user_id, item_id, ts, rating) GROUP BY v.week"
+)
+
+ACTIVITY_BAND_RMSE_SQL = (
+    SPLIT_CTE
+    + _TUNED_CTE
+    + """,
+act AS (SELECT user_id, count(*) AS m FROM dev GROUP BY user_id)
+SELECT CAST(floor(log10(CAST(coalesce(a.m, 1) AS DOUBLE))) AS INTEGER) AS band, count(*) AS n,
+       count(DISTINCT f.user_id) AS users, sqrt(avg(power(f.rating - f.p6, 2))) AS rmse
+FROM f_score f LEFT JOIN act a USING (user_id) GROUP BY 1"""
+)
