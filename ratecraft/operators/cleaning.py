@@ -82,7 +82,7 @@ def catalogue_flags(catalogue: DataFrame, ref_year: int = REF_YEAR) -> DataFrame
     """Catalogue rows with at least one broken rule.
 
     ``no_year``: no four-digit year before the closing parenthesis;
-    ``future_year``: a readable year at or after the reference year;
+    ``future_year``: a readable year at or after the age year (age 0 or below);
     ``no_tags``: empty genres or the no-genres placeholder;
     ``shared_title``: another item has exactly the same title.
     """

@@ -17,7 +17,7 @@ ENRICHED_COLUMNS = ["user_id", "item_id", "rating", "ts", "title", "genres", "ye
 
 
 def catalogue_features(catalogue: DataFrame, ref_year: int = REF_YEAR) -> DataFrame:
-    """Catalogue with release year and age at the reference year."""
+    """Catalogue with release year and age at the fixed age year (2009 by default)."""
     year = release_year("title")
     return catalogue.select("item_id", "title", "genres", year.alias("year"), item_age(year, ref_year).alias("age"))
 

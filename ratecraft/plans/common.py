@@ -50,7 +50,7 @@ def dev(table: DataFrame) -> DataFrame:
     return part(table, "train", "test")
 
 
-# --- Reference SQL (DuckDB) for the shared steps ----------------------------
+# --- The shared steps stated as SQL (DuckDB) --------------------------------
 # Plain SQL with global windows, stating what the Spark jobs compute: the
 # valid ratings, the enriched table and the three-way split, ending in the
 # views train, test, dev and validation.

@@ -92,7 +92,7 @@ def feed_effect_refresh(spark: SparkSession, folder: str, lam: float = 5.5) -> D
     return write_table(eff, new_path(spark, "item-effects-refreshed"))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Each result stated as SQL (DuckDB) ------------------------------------
 
 INGEST_RATING_LINES_SQL = r"""
 WITH t AS (

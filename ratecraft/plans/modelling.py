@@ -251,7 +251,7 @@ def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Each result stated as SQL (DuckDB) ------------------------------------
 # The sequential effects written out row by row for every lambda (a cross join
 # with the grid), scored with unseen keys adding 0.  It states the model's
 # definition plainly; the Spark jobs compute the same numbers without

@@ -197,7 +197,7 @@ def profile_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(written, "name string, rows bigint, path string")
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Each result stated as SQL (DuckDB) ------------------------------------
 
 ITEM_COUNTS_SQL = SPLIT_CTE + "\nSELECT item_id, count(*) AS n FROM dev GROUP BY item_id"
 
