@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators.cleaning import valid_ratings
 from ratecraft.operators.enrich import enrich
 from ratecraft.operators.split import ThreeWaySplit, three_way_split
-from ratecraft.session import new_path, write_table
+from ratecraft.session import new_path, stash, write_table
 from ratecraft.sources import tables
 
 
@@ -24,8 +24,14 @@ def valid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """The enriched ratings, written as Parquet under the shared folder and read back."""
-    return write_table(enrich(valid(spark, folder), tables.catalogue(spark, folder)), new_path(spark, "enriched"))
+    """The enriched ratings, written as Parquet under the shared folder and read back.
+
+    The de-duplicated ratings feed both the per-item counts and the join back
+    to every rating; they are written once so the de-duplication shuffle runs
+    once instead of once per branch.
+    """
+    clean = stash(valid(spark, folder), "valid-ratings")
+    return write_table(enrich(clean, tables.catalogue(spark, folder)), new_path(spark, "enriched"))
 
 
 def split(spark: SparkSession, folder: str) -> ThreeWaySplit:
