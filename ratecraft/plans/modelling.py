@@ -487,6 +487,31 @@ def activity_band_rmse(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def tag_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation error of the final model per tag: which genres the additive model predicts worst.
+
+    ``rmse`` and ``mean_error`` (mean of prediction minus rating, the
+    model's bias on the tag) count a rating once in each of its item's tags.
+    Errors are summed per item before the tags are exploded, so rating rows
+    are never multiplied.
+    """
+    from ratecraft.operators.tags import tag_array
+
+    f = final_fit(spark, folder)
+    validation = part(f.tuning.table, "validation").select(*KEY_COLUMNS, "genres", "age", "week")
+    scored = f.model.predictions(validation).withColumn("_err", F.col("pred")[0] - F.col("rating"))
+    per_item = scored.filter(F.col("genres").isNotNull()).groupBy("item_id", "genres").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("_err") * F.col("_err")).alias("sse"), F.sum("_err").alias("se")
+    )
+    tagged = per_item.select("item_id", "n", "sse", "se", F.explode(tag_array(distinct=True)).alias("tag"))
+    return tagged.groupBy("tag").agg(
+        F.sum("n").cast("long").alias("n"),
+        F.count(F.lit(1)).alias("items"),
+        F.sqrt(F.sum("sse") / F.sum("n")).alias("rmse"),
+        (F.sum("se") / F.sum("n")).alias("mean_error"),
+    )
+
+
 WEEKLY_RMSE_SQL = (
     SPLIT_CTE
     + _TUNED_CTE
@@ -503,3 +528,19 @@ SELECT CAST(floor(log10(CAST(coalesce(a.m, 1) AS DOUBLE))) AS INTEGER) AS band,
        count(DISTINCT f.user_id) AS users, sqrt(avg(power(f.rating - f.p6, 2))) AS rmse
 FROM f_score f LEFT JOIN act a USING (user_id) GROUP BY 1"""
 )
+
+TAG_RMSE_SQL = (
+    SPLIT_CTE
+    + _TUNED_CTE
+    + """,
+vt_ AS (
+  SELECT DISTINCT user_id, item_id, ts, rating, p6, tag FROM (
+    SELECT f.user_id, f.item_id, f.ts, f.rating, f.p6, unnest(string_split(v.genres, '|')) AS tag
+    FROM f_score f JOIN validation v USING (user_id, item_id, ts, rating)
+    WHERE v.genres IS NOT NULL)
+  WHERE tag <> '' AND tag <> '(no genres listed)'
+)
+SELECT tag, count(*) AS n, count(DISTINCT item_id) AS items, sqrt(avg(power(rating - p6, 2))) AS rmse,
+       avg(p6 - rating) AS mean_error
+FROM vt_ GROUP BY tag"""
+)
