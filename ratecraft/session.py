@@ -68,7 +68,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def build_session(
     master: str = "local[*]",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     app: str = "ratecraft",
     checkpoint_dir: str | None = None,
 ) -> SparkSession:
@@ -76,18 +76,24 @@ def build_session(
 
     AQE re-plans joins at runtime (broadcast when a side turns out small,
     split skewed partitions of hot items and users) and coalesces small
-    shuffle partitions.  ``checkpoint_dir`` names the shared folder for
-    tables and checkpoints when the cluster configuration does not.
+    shuffle partitions.  ``shuffle_partitions`` is the number of partitions
+    a shuffle starts with, before AQE coalesces them; leave it unset on a
+    cluster, where it should come from the cluster configuration and be
+    large enough for the biggest shuffle (a few thousand at 100 TB), and set
+    it small for a local session.  ``checkpoint_dir`` names the shared
+    folder for tables and checkpoints when the cluster configuration does
+    not.
     """
     builder = SparkSession.builder
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
         builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
