@@ -6,7 +6,6 @@ import contextlib
 import io
 import uuid
 
-from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import LAMBDA_GRID
 from ratecraft.operators.effects import SIX_KEYS, fit_effects
