@@ -544,3 +544,28 @@ SELECT tag, count(*) AS n, count(DISTINCT item_id) AS items, sqrt(avg(power(rati
        avg(p6 - rating) AS mean_error
 FROM vt_ GROUP BY tag"""
 )
+
+TOP_N_SUGGESTIONS_SQL = (
+    SPLIT_CTE
+    + """,
+lam55 AS (SELECT 5.5::DOUBLE AS lam)"""
+    + _fit_sql("s", "dev", "lam55", _SIX)
+    + """,
+cand AS (SELECT DISTINCT item_id, genres, age FROM dev WHERE title IS NOT NULL),
+item_s AS (
+  SELECT c.item_id, coalesce(b1.b, 0) + coalesce(b5.b, 0) + coalesce(b3.b, 0) + coalesce(b4.b, 0) AS s
+  FROM cand c
+  LEFT JOIN s_b1 b1 ON b1.item_id = c.item_id
+  LEFT JOIN s_b3 b3 ON b3.genres IS NOT DISTINCT FROM c.genres
+  LEFT JOIN s_b4 b4 ON b4.age IS NOT DISTINCT FROM c.age
+  LEFT JOIN s_b5 b5 ON b5.item_id = c.item_id
+),
+users AS (SELECT b2.user_id, m.mu + b2.b AS base FROM s_b2 b2 CROSS JOIN s_mu m),
+scored AS (
+  SELECT u.user_id, i.item_id, i.s, u.base + i.s AS score
+  FROM users u CROSS JOIN item_s i
+  WHERE NOT EXISTS (SELECT 1 FROM dev d WHERE d.user_id = u.user_id AND d.item_id = i.item_id)
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY s DESC, item_id) AS rank FROM scored)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM ranked WHERE rank <= 10"""
+)
