@@ -6,6 +6,8 @@ other functions return one table each.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,39 +163,49 @@ def mean_histogram(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     )
 
 
+# Profile tables built and written at the same time (driver threads).
+PROFILE_THREADS = 8
+
+
 def profile_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The whole exploratory profile of dev, each table written under the shared folder.
 
-    Returns one row per written table: its name, row count and path.
+    The tables are independent, so each is built and written from its own
+    driver thread and their jobs run side by side.  Returns one row per
+    written table: its name, row count and path.
     """
     rows = dev_rows(spark, folder)
     ci = tags.tag_mean_ci(rows)
     tables = {
-        "overview": profile.overview(rows),
-        "column_summary": profile.column_summary(rows),
-        "item_counts": profile.counts(rows, "item_id"),
-        "user_counts": profile.counts(rows, "user_id"),
-        "item_means": _both_scopes(rows, "item_id", 100),
-        "user_means": _both_scopes(rows, "user_id", 100),
-        "mean_by_age": profile.mean_by(rows, "age"),
-        "mean_by_week": profile.mean_by(rows, "week"),
-        "title_stats": profile.title_stats(rows),
-        "most_rated": profile.most_rated(rows),
-        "least_rated": profile.least_rated(rows),
-        "top_vs_bottom": profile.top_vs_bottom(rows),
-        "rate_vs_rating": profile.rate_vs_rating(rows),
-        "tag_combination_stats": profile.tag_combination_stats(rows),
-        "tag_vocabulary": tags.tag_vocabulary(rows),
-        "tag_mean_ci": ci,
-        "rank_tags": tags.rank_tags(ci),
-        "rating_histogram": histograms.histogram(rows, "rating"),
-        "preview": profile.preview(rows),
+        "overview": lambda: profile.overview(rows),
+        "column_summary": lambda: profile.column_summary(rows),
+        "item_counts": lambda: profile.counts(rows, "item_id"),
+        "user_counts": lambda: profile.counts(rows, "user_id"),
+        "item_means": lambda: _both_scopes(rows, "item_id", 100),
+        "user_means": lambda: _both_scopes(rows, "user_id", 100),
+        "mean_by_age": lambda: profile.mean_by(rows, "age"),
+        "mean_by_week": lambda: profile.mean_by(rows, "week"),
+        "title_stats": lambda: profile.title_stats(rows),
+        "most_rated": lambda: profile.most_rated(rows),
+        "least_rated": lambda: profile.least_rated(rows),
+        "top_vs_bottom": lambda: profile.top_vs_bottom(rows),
+        "rate_vs_rating": lambda: profile.rate_vs_rating(rows),
+        "tag_combination_stats": lambda: profile.tag_combination_stats(rows),
+        "tag_vocabulary": lambda: tags.tag_vocabulary(rows),
+        "tag_mean_ci": lambda: ci,
+        "rank_tags": lambda: tags.rank_tags(ci),
+        "rating_histogram": lambda: histograms.histogram(rows, "rating"),
+        "preview": lambda: profile.preview(rows),
     }
     root = new_path(spark, "profile")
-    written = []
-    for name, df in tables.items():
+
+    def write(item):
+        name, build = item
         path = f"{root}/{name}"
-        written.append((name, write_table(df, path).count(), path))
+        return name, write_table(build(), path).count(), path
+
+    with ThreadPoolExecutor(max_workers=PROFILE_THREADS) as pool:
+        written = list(pool.map(write, tables.items()))
     return spark.createDataFrame(written, "name string, rows bigint, path string")
 
 
