@@ -1,4 +1,4 @@
-"""Word shingles as 64-bit hashes, computed with numpy inside Spark tasks."""
+"""Word shingles as hashes of 63 bits, computed with numpy inside Spark tasks."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 def _mixed(x: np.ndarray) -> np.ndarray:
     for _ in range(2):
         x = (x ^ (x >> np.uint64(32))) * _MIX
-    return x ^ (x >> np.uint64(32))
+    return (x >> np.uint64(1)).view(np.int64)
 
 
 def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
@@ -24,7 +24,7 @@ def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.int64)
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     width = min(width, len(words))
     rolled = np.full(len(words) - width + 1, width, np.uint64)
