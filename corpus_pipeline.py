@@ -37,9 +37,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mix itself: each document as often as it is read, with the ``epoch`` of each reading."""
-    counted = mixing.with_copies(docs, stash(mixing.mixing_cuts(docs), "cuts")).where("copies > 0")
-    return counted.select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("epoch"))
+    """The mix itself: each document as often as it is read, with the ``mix_epoch`` of each reading."""
+    counted = mixing.with_copies(docs, stash(mixing.mixing_cuts(docs), "cuts")).where("mix_copies > 0")
+    return counted.select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), "mix_copies")).alias("mix_epoch"))
 
 
 STAGES = [

@@ -115,13 +115,16 @@ def mixing_cuts(
 def with_copies(
     docs: DataFrame, cuts: DataFrame, seed: int = 42, id_col: str = "doc_id", source_col: str = "source"
 ) -> DataFrame:
-    """``docs`` with ``source_size``, ``target`` and ``copies``: how often the mix reads the document."""
-    cuts = cuts.withColumnRenamed("source", "mix_source")
-    extra = F.coalesce(mix_key(F.col(id_col), seed) <= F.col("cut_key"), F.lit(False))
+    """``docs`` with the size and target of their source and how often the mix reads each document.
+
+    The new columns are ``mix_source_size``, ``mix_target`` and ``mix_copies``.
+    """
+    cuts = cuts.select([F.col(c).alias(f"mix_{c}") for c in cuts.columns])
+    extra = F.coalesce(mix_key(F.col(id_col), seed) <= F.col("mix_cut_key"), F.lit(False))
     return (
         docs.join(cuts, F.col(source_col).eqNullSafe(F.col("mix_source")), "left")
-        .withColumn("copies", F.col("epochs") + extra.cast("long"))
-        .drop("mix_source", "epochs", "cut_key")
+        .withColumn("mix_copies", F.col("mix_epochs") + extra.cast("long"))
+        .drop("mix_source", "mix_epochs", "mix_cut_key")
     )
 
 
@@ -131,5 +134,9 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     cuts = stash(mixing_cuts(docs), "cuts")
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     return with_copies(sized, cuts).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+        "doc_id",
+        "size",
+        F.col("mix_source_size").alias("source_size"),
+        F.col("mix_target").alias("target"),
+        (F.col("size") * F.col("mix_copies")).alias("taken"),
     )

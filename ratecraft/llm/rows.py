@@ -47,7 +47,7 @@ def pick(rows: DataFrame, keys: DataFrame, on: list[str], keep: bool) -> DataFra
     """
     keys = keys.select(*on).distinct()
     flagged = marked(rows, bitmap(keys.select(F.xxhash64(*on).alias("h"))), F.xxhash64(*on), "bm_maybe")
-    right = keys.select(*[F.col(c).alias(f"key_{i}") for i, c in enumerate(on)])
-    same = [F.col(c).eqNullSafe(F.col(f"key_{i}")) for i, c in enumerate(on)]
+    right = keys.select(*[F.col(c).alias(f"bm_key_{i}") for i, c in enumerate(on)])
+    same = [F.col(c).eqNullSafe(F.col(f"bm_key_{i}")) for i, c in enumerate(on)]
     maybe = flagged.where("bm_maybe").join(right, same, "left_semi" if keep else "left_anti")
     return (maybe if keep else maybe.unionByName(flagged.where("not bm_maybe"))).drop("bm_maybe")
