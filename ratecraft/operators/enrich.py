@@ -33,7 +33,7 @@ def item_stats(valid: DataFrame, catalogue: DataFrame, ref_year: int = REF_YEAR)
 
 
 def enrich(valid: DataFrame, catalogue: DataFrame, ref_year: int = REF_YEAR) -> DataFrame:
-    """The ten-column enriched ratings table, one row per valid rating.
+    """The ten-column enriched ratings table, one row per valid rating; other columns of ``valid`` follow.
 
     Both the per-item aggregate and the join read the same de-duplicated
     ratings; Spark reuses that exchange within the plan, and adaptive
@@ -42,7 +42,7 @@ def enrich(valid: DataFrame, catalogue: DataFrame, ref_year: int = REF_YEAR) ->
     """
     stats = item_stats(valid, catalogue, ref_year).select("item_id", "title", "genres", "year", "age", "rate")
     rows = valid.join(stats, "item_id", "left").withColumn("week", nearest_sunday("ts"))
-    return rows.select(*ENRICHED_COLUMNS)
+    return rows.select(*ENRICHED_COLUMNS, *[c for c in valid.columns if c not in ENRICHED_COLUMNS])
 
 
 def item_rate_table(valid: DataFrame, catalogue: DataFrame, ref_year: int = REF_YEAR) -> DataFrame:

@@ -67,7 +67,7 @@ def merge_feed(current: DataFrame, feed: DataFrame) -> DataFrame:
 
 def late_event_report(feed: DataFrame, late_after: int = 86400) -> DataFrame:
     """Per arrival day (UTC): events, replays, late, rejected and the greatest lag in seconds."""
-    day = F.to_date(F.col("received_at"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
     rows = feed.withColumn("day", day).groupBy("day").agg(F.count(F.lit(1)).alias("events"))
     distinct = event_status(distinct_events(feed)).withColumn("day", day)
     lag = F.floor(F.unix_micros(F.col("received_at")) / F.lit(1_000_000)) - F.col("ts")

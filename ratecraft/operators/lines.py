@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import TS_FILES_END, TS_MIN, is_star_rating
 
-_DIGITS = r"^[0-9]+$"
-_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+_DIGITS = r"^[0-9]+\z"
+_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 # Blanks, tabs, carriage returns and line feeds at either end of a line.
 _EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 

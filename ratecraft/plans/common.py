@@ -39,10 +39,11 @@ def split(spark: SparkSession, folder: str) -> ThreeWaySplit:
 
     The split table is written as Parquet partitioned by ``split``, so a job
     reading only train (or only validation) prunes the other partitions and
-    reads only the columns it uses.
+    reads only the columns it uses.  The stages mark rows of the four rating
+    columns; titles, tags and rates are attached once, when the result is written.
     """
-    s = three_way_split(enriched(spark, folder))
-    s.table = write_table(s.table, new_path(spark, "split"), partition_by=["split"])
+    s = three_way_split(stash(valid(spark, folder), "valid-ratings"))
+    s.table = write_table(enrich(s.table, tables.catalogue(spark, folder)), new_path(spark, "split"), partition_by=["split"])
     return s
 
 

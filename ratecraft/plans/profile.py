@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.operators import histograms, profile, tags
+from ratecraft.operators import histograms, profile, tags, trends
 from ratecraft.plans.common import SPLIT_CTE, dev, split
 from ratecraft.session import new_path, write_table
 
@@ -141,26 +141,39 @@ def _per_entity(parts: list[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
+def _activity_histogram(rows: DataFrame) -> DataFrame:
+    return _per_entity([(e, histograms.log_histogram(profile.counts(rows, f"{e}_id"), "n")) for e in ("item", "user")])
+
+
 def activity_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Thirty bins over log10 of ratings per item and per user."""
-    rows = dev_rows(spark, folder)
-    return _per_entity(
-        [
-            ("item", histograms.log_histogram(profile.counts(rows, "item_id"), "n")),
-            ("user", histograms.log_histogram(profile.counts(rows, "user_id"), "n")),
-        ]
-    )
+    return _activity_histogram(dev_rows(spark, folder))
+
+
+def _mean_histogram(rows: DataFrame, k: int) -> DataFrame:
+    means = {e: profile.means_with_min_count(rows, f"{e}_id", k, "table") for e in ("item", "user")}
+    return _per_entity([(e, histograms.histogram(m, "mean")) for e, m in means.items()])
 
 
 def mean_histogram(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """Thirty bins over the mean rating of each item and each user (table scope, k)."""
-    rows = dev_rows(spark, folder)
-    return _per_entity(
-        [
-            ("item", histograms.histogram(profile.means_with_min_count(rows, "item_id", k, "table"), "mean")),
-            ("user", histograms.histogram(profile.means_with_min_count(rows, "user_id", k, "table"), "mean")),
-        ]
+    return _mean_histogram(dev_rows(spark, folder), k)
+
+
+def loess_series(rows: DataFrame) -> DataFrame:
+    """Mean rating by item age and by rating week, as ``series``, ``x`` and ``y``."""
+    by_age = profile.means(rows, "age").filter(F.col("age").isNotNull()).select(
+        F.lit("age").alias("series"), F.col("age").cast("double").alias("x"), F.col("mean").alias("y")
     )
+    by_week = profile.means(rows, "week").select(
+        F.lit("week").alias("series"), F.unix_date("week").cast("double").alias("x"), F.col("mean").alias("y")
+    )
+    return by_age.unionByName(by_week)
+
+
+def spline_points(rows: DataFrame) -> DataFrame:
+    """One point per item with a popularity rate: its ``rate`` and ``mean`` rating."""
+    return profile.rate_vs_rating(rows).filter(F.col("rate").isNotNull())
 
 
 # Profile tables built and written at the same time (driver threads).
@@ -195,6 +208,10 @@ def profile_ratings(spark: SparkSession, folder: str) -> DataFrame:
         "tag_mean_ci": lambda: ci,
         "rank_tags": lambda: tags.rank_tags(ci),
         "rating_histogram": lambda: histograms.histogram(rows, "rating"),
+        "activity_histogram": lambda: _activity_histogram(rows),
+        "mean_histogram": lambda: _mean_histogram(rows, 100),
+        "loess_trend": lambda: trends.loess(loess_series(rows)),
+        "spline_trend": lambda: trends.pspline(spline_points(rows), x="rate", y="mean"),
         "preview": lambda: profile.preview(rows),
     }
     root = new_path(spark, "profile")

@@ -2,8 +2,8 @@
 
 Jobs never pick a machine-local folder.  They write under the shared folder
 that the session names in ``spark.checkpoint.dir`` (or the SparkContext's
-checkpoint directory), so that results and lineage cuts survive the loss of
-an executor.
+checkpoint directory, or else the warehouse folder), so that results and
+lineage cuts survive the loss of an executor.
 """
 
 from __future__ import annotations
@@ -19,10 +19,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise ValueError(
-            "set spark.checkpoint.dir (a folder every executor can reach) "
-            "before running ratecraft jobs"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir") + "/shared"
     return path.rstrip("/")
 
 

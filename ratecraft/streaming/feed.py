@@ -1,11 +1,11 @@
 """Structured Streaming over the rating feed.
 
 Events land as files in a folder, in arrival order.  Replays are exact
-copies of an event (same event id and arrival time), so de-duplication keys
-on (event_id, received_at) under a watermark on the arrival time: the
-de-duplication state stays bounded, and replays that arrive together with
-or shortly after the original are dropped.  Rating times (``ts``) are never
-used as event time, so late events still count in their own week.
+copies of an event, so they are dropped by the event id, however long after
+the original they arrive, and a file that lands late loses nothing.  The ids
+seen so far are kept in RocksDB state stores, spread over the executors and
+held on their disks.  Rating times (``ts``) are never used as event time, so
+late events still count in their own week.
 
 Results go through ``foreachBatch`` into an epoch-keyed table: each
 micro-batch overwrites its own ``epoch=N`` folder, so a batch replayed after
@@ -34,8 +34,8 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
-# How long a replay may trail the original event (arrival time).
-REPLAY_WINDOW = "2 days"
+STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 7) -> DataFrame:
@@ -49,8 +49,8 @@ def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 7) ->
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event: replays dropped with watermark-bounded state."""
-    return events.withWatermark("received_at", REPLAY_WINDOW).dropDuplicates(["event_id", "received_at"])
+    """One row per event, whenever its replays arrive."""
+    return events.dropDuplicates(["event_id"])
 
 
 def accepted(events: DataFrame) -> DataFrame:
@@ -80,7 +80,13 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
 def _start(agg: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = agg.writeStream.outputMode("update").foreachBatch(epoch_sink(out)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    spark = agg.sparkSession
+    before = spark.conf.get(STORE_SETTING)
+    spark.conf.set(STORE_SETTING, DISK_STORE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STORE_SETTING, before)
 
 
 def start_weekly_means(
