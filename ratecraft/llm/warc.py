@@ -32,6 +32,8 @@ ARCHIVE_BYTES = 1 << 30
 # Ranges are read together up to this size, if no more than GAP bytes lie between them.
 READ_BYTES = 8 << 20
 GAP = 64 << 10
+# Archived bytes that one task reads.
+TASK_BYTES = 128 << 20
 INDEX = "file string, offset long, length long, record_id string, record_type string, url string, digest string, refers_to string"
 _HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "url": "WARC-Target-URI", "digest": "WARC-Payload-Digest", "refers_to": "WARC-Refers-To"}
 
@@ -112,7 +114,8 @@ def index_archives(files: DataFrame) -> DataFrame:
                 types = [(k, pa.int64() if k in ("offset", "length") else pa.string()) for k in ["file", "offset", "length", *_HEADERS]]
                 yield pa.RecordBatch.from_pylist(found, schema=pa.schema(types))
 
-    return files.select("file").repartition("file").mapInArrow(scan, INDEX)
+    # A fixed number of partitions, as a few short names would be put into one task.
+    return files.select("file").repartition(max(1, files.count())).mapInArrow(scan, INDEX)
 
 
 def _ranges(places: list[tuple[str, int, int]]) -> Iterator[list[tuple[str, int, int]]]:
@@ -152,9 +155,12 @@ def read_records(index: DataFrame) -> DataFrame:
                 types = [("f", pa.string()), ("o", pa.int64()), ("payload_bytes", pa.int64()), ("payload", pa.binary())]
                 yield pa.RecordBatch.from_pylist(out, schema=pa.schema(types))
 
-    places = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
-    got = places.mapInArrow(read, "f string, o long, payload_bytes long, payload binary")
-    return got
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // TASK_BYTES))
+    places = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
+    return places.sortWithinPartitions("file", "offset").mapInArrow(
+        read, "f string, o long, payload_bytes long, payload binary"
+    )
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
