@@ -25,7 +25,8 @@ from ratecraft.llm import rows
 # The byte-level encoder's split: contractions, then letters, numbers and other
 # characters with one leading blank, then white space.
 PRE_TOKENS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-FREQUENT = 20_000
+FREQUENT = 10_000
+MERGED = 256
 # Pre-tokens that a worker remembers before it starts anew.
 REMEMBERED = 1_000_000
 
@@ -58,9 +59,16 @@ _lengths: dict[str, Lengths] = {}
 
 
 def frequent_words(texts: DataFrame, k: int = FREQUENT) -> list[str]:
-    """About the ``k`` most frequent words of the column ``text``, from a mergeable sketch of fixed size."""
+    """About the ``k`` most frequent words of the column ``text``, from mergeable sketches of fixed size.
+
+    The tasks' sketches are merged in MERGED groups first, so no task merges them all.
+    """
     words = texts.select(F.explode(F.split("text", r"[^\p{L}]+")).alias("word")).where("word != ''")
-    found = words.select(F.expr(f"approx_top_k(word, {k}, {4 * k})").alias("top")).select(F.explode("top").alias("t"))
+    parts = words.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGED)).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(word, {2 * k})").alias("sketch")
+    )
+    merged = parts.agg(F.expr(f"approx_top_k_combine(sketch, {2 * k})").alias("sketch"))
+    found = merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("t"))
     return [r.word for r in found.select("t.item").toDF("word").collect()]
 
 
