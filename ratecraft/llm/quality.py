@@ -16,6 +16,7 @@ from uuid import uuid4
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from ratecraft.llm import rows
 BUCKETS = 1 << 18
 DIM = 8
 # Labelled documents that the model is fitted on at most, and the longest of
-# them in characters: together they bound what the driver holds while it learns.
+# them in characters: together they bound what the one task that learns holds.
 SAMPLE = 8_000
 SAMPLE_CHARS = 60_000
 # Words whose scores a worker remembers before it starts anew.
@@ -110,11 +111,17 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarra
     """
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
     known = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    texts = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text")
-    got = texts.join(F.broadcast(known), "doc_id").toPandas().sort_values("doc_id")
-    if got.empty:
-        return np.zeros(BUCKETS + 1, np.float32)
-    return fit(got["text"].tolist(), got["quality"].astype(int).tolist())
+    texts = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text").join(F.broadcast(known), "doc_id")
+
+    def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [f for f in frames if len(f)]
+        if not held:
+            return
+        got = pd.concat(held).sort_values("doc_id")
+        yield pd.DataFrame({"weights": [fit(got["text"].tolist(), got["quality"].astype(int).tolist()).tobytes()]})
+
+    found = texts.repartition(1).mapInPandas(learn, "weights binary").first()
+    return np.frombuffer(found[0], np.float32) if found else np.zeros(BUCKETS + 1, np.float32)
 
 
 def quality_scores(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

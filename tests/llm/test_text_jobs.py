@@ -139,6 +139,7 @@ def test_quality_is_learned_from_words_and_their_parts(spark):
     scored = quality.quality_scores(docs, quality.train(docs, labels)).join(labels, "doc_id").where(quality.held_out(F.col("doc_id")))
     right = scored.select(F.avg(((F.col("score") >= 0.5).cast("int") == F.col("quality")).cast("int"))).first()[0]
     assert right > 0.95
+    assert not quality.train(docs, labels.limit(0)).any()
 
 
 def test_mix_meets_its_targets(spark):
