@@ -11,11 +11,11 @@ ever shuffled.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from uuid import uuid4
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,7 +24,7 @@ from ratecraft.llm import rows
 
 # The byte-level encoder's split: contractions, then letters, numbers and other
 # characters with one leading blank, then white space.
-PRE_TOKENS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+PRE_TOKENS = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 FREQUENT = 10_000
 MERGED = 256
 # Pre-tokens that a worker remembers before it starts anew.
@@ -38,7 +38,7 @@ class Lengths(dict):
         self.known = known
         self.tokenizer = Tokenizer.from_buffer(model)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(map(re.escape, self.specials)) or "(?!)")
+        self.special = regex.compile("|".join(map(regex.escape, self.specials)) or "(?!)")
         super().__init__(known)
 
     def __missing__(self, piece: str) -> int:

@@ -123,7 +123,7 @@ def test_blocks_find_every_fingerprint_within_the_radius(spark):
 
 
 def test_token_counts_match_the_library(spark):
-    texts = ["It's 2 words,  and\n\n more…", "<|endoftext|>a<|endoftext|>", "", None, "été ñandú 日本語 😀_x", "a　b  ", "'lls 'Re"]
+    texts = ["It's 2 words,  and\n\n more…", "<|endoftext|>a<|endoftext|>", "", None, "été ñandú 日本語 😀_x", "a　b  ", "'lls 'Re", "\x1f's,\x1c't 5½ a² _x"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     encoder = Tokenizer.from_file(TOKENIZER)
     want = [len(encoder.encode(t or "", add_special_tokens=False)) for t in texts]
