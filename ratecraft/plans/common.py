@@ -18,9 +18,9 @@ from ratecraft.session import new_path, stash, write_table
 from ratecraft.sources import tables
 
 
-def valid(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid ratings of the dump (exact repeats once)."""
-    return valid_ratings(tables.ratings(spark, folder))
+def valid(spark: SparkSession, folder: str, source: str = "ratings") -> DataFrame:
+    """Valid ratings of the dump, or of another table of ratings (exact repeats once)."""
+    return valid_ratings(tables.read_table(spark, folder, source))
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,15 +34,15 @@ def enriched(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(enrich(clean, tables.catalogue(spark, folder)), new_path(spark, "enriched"))
 
 
-def split(spark: SparkSession, folder: str) -> ThreeWaySplit:
-    """Validation, test and train rows of the enriched ratings.
+def split(spark: SparkSession, folder: str, source: str = "ratings") -> ThreeWaySplit:
+    """Validation, test and train rows of the enriched ratings of the table ``source``.
 
     The split table is written as Parquet partitioned by ``split``, so a job
     reading only train (or only validation) prunes the other partitions and
     reads only the columns it uses.  The stages mark rows of the four rating
     columns; titles, tags and rates are attached once, when the result is written.
     """
-    s = three_way_split(stash(valid(spark, folder), "valid-ratings"))
+    s = three_way_split(stash(valid(spark, folder, source), "valid-ratings"))
     s.table = write_table(enrich(s.table, tables.catalogue(spark, folder)), new_path(spark, "split"), partition_by=["split"])
     return s
 

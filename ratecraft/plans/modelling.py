@@ -444,16 +444,10 @@ UNION ALL SELECT 6, 'week', count(*) FILTER (WHERE week NOT IN (SELECT week FROM
 )
 
 
-def top_n_suggestions(spark: SparkSession, folder: str, lam: float = DEFAULT_LAM, k: int = 10) -> DataFrame:
-    """Per dev user, the k catalogue items not rated in dev with the highest predicted rating.
-
-    The six effects are fitted on dev; the week effect is left out (no time).
-    Candidates are items with a dev row and a catalogue entry.
-    """
+def suggestions_from(rows: DataFrame, lam: float, k: int) -> DataFrame:
+    """Per user of ``rows``, the k items with a catalogue entry that the user didn't rate there, best prediction first."""
     from ratecraft.operators.suggestions import top_unrated
 
-    s = split(spark, folder)
-    rows = dev(s.table)
     model = fit_effects(rows, SIX_KEYS, [lam])
     items = rows.filter(F.col("title").isNotNull()).select("item_id", "genres", "age").distinct()
     no_week = EffectModel(0.0, model.lams, [st for st in model.steps if st.key not in ("user_id", "week")])
@@ -463,6 +457,15 @@ def top_n_suggestions(spark: SparkSession, folder: str, lam: float = DEFAULT_LAM
     return top_unrated(rated, item_scores, user_eff, k)
 
 
+def top_n_suggestions(spark: SparkSession, folder: str, lam: float = DEFAULT_LAM, k: int = 10) -> DataFrame:
+    """Per dev user, the k catalogue items not rated in dev with the highest predicted rating.
+
+    The six effects are fitted on dev; the week effect is left out (no time).
+    Candidates are items with a dev row and a catalogue entry.
+    """
+    return suggestions_from(dev(split(spark, folder).table), lam, k)
+
+
 def weekly_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """Validation RMSE of the final model per rating week, to see drift over time."""
     f = final_fit(spark, folder)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # Columns and Spark types of the input tables.
 SCHEMAS = {
     "ratings": [("user_id", "bigint"), ("item_id", "bigint"), ("rating", "double"), ("ts", "bigint")],
+    "panel_ratings": [("user_id", "bigint"), ("item_id", "bigint"), ("rating", "double"), ("ts", "bigint")],
     "catalogue": [("item_id", "bigint"), ("title", "string"), ("genres", "string")],
     "rating_lines": [("file", "string"), ("line_no", "bigint"), ("line", "string")],
     "catalogue_lines": [("file", "string"), ("line_no", "bigint"), ("line", "string")],
