@@ -67,7 +67,8 @@ def frequent_words(texts: DataFrame, k: int = FREQUENT) -> list[str]:
     parts = words.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGED)).alias("part")).agg(
         F.expr(f"approx_top_k_accumulate(word, {2 * k})").alias("sketch")
     )
-    merged = parts.agg(F.expr(f"approx_top_k_combine(sketch, {2 * k})").alias("sketch"))
+    # Grouped by a constant, as a sketch of an empty partition can't be combined.
+    merged = parts.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {2 * k})").alias("sketch"))
     found = merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("t"))
     return [r.word for r in found.select("t.item").toDF("word").collect()]
 

@@ -131,6 +131,16 @@ def test_token_counts_match_the_library(spark):
     assert [found[i] for i in range(len(texts))] == [(len((t or "").encode()), n, n > 5) for t, n in zip(texts, want)]
 
 
+def test_frequent_words_with_empty_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.createDataFrame([("a b a",), ("a c",)], "text string").repartition(5)
+        assert tokens.frequent_words(df, 1) == ["a"]
+        assert tokens.frequent_words(df.limit(0), 1) == []
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_quality_is_learned_from_words_and_their_parts(spark):
     rng = random.Random(3)
     texts = [" ".join(w + ("" if i % 4 else "#%") for w in prose(rng, 30).split()) for i in range(400)]
