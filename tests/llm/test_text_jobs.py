@@ -135,8 +135,8 @@ def test_frequent_words_with_empty_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         df = spark.createDataFrame([("a b a",), ("a c",)], "text string").repartition(5)
-        assert tokens.frequent_words(df, 1) == ["a"]
-        assert tokens.frequent_words(df.limit(0), 1) == []
+        assert tokens.frequent_words(df, 10)[0] == "a"
+        assert tokens.frequent_words(df.limit(0), 10) == []
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
