@@ -11,10 +11,12 @@ ever shuffled.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterator
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,11 +59,34 @@ class Lengths(dict):
 _lengths: dict[str, Lengths] = {}
 
 
+def _common_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``FREQUENT`` most frequent words of a partition with their counts.
+
+    Words that are rare so far are forgotten when too many are held, so a count
+    may be too low.
+    """
+    held: Counter[str] = Counter()
+    for batch in batches:
+        found = pc.value_counts(pc.list_flatten(pc.split_pattern_regex(batch.column(0), r"[^\p{L}]+")))
+        held.update(dict(zip(found.field(0).to_pylist(), found.field(1).to_pylist())))
+        if len(held) > REMEMBERED:
+            held = Counter(dict(held.most_common(10 * FREQUENT)))
+    held.pop("", None)
+    top = held.most_common(FREQUENT)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([w for w, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["word", "n"]
+    )
+
+
 def frequent_words(texts: DataFrame, k: int = FREQUENT) -> list[str]:
-    """About the ``k`` most frequent words of the column ``text``, from a mergeable sketch of fixed size."""
-    words = texts.select(F.explode(F.split("text", r"[^\p{L}]+")).alias("word")).where("word != ''")
-    found = words.select(F.expr(f"approx_top_k(word, {k}, {4 * k})").alias("top")).select(F.explode("top").alias("t"))
-    return [r.word for r in found.select("t.item").toDF("word").collect()]
+    """About the ``k`` most frequent words of the column ``text``.
+
+    Partitions send only their own most frequent words, whose counts are added
+    up.  A word that is missed costs time, not correctness: workers encode it.
+    """
+    counts = texts.select("text").mapInArrow(_common_words, "word string, n long")
+    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(k)
+    return [r.word for r in top.collect()]
 
 
 def token_counts(
