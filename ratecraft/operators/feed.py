@@ -36,10 +36,9 @@ def rejected_events(feed: DataFrame) -> DataFrame:
     return event_status(distinct_events(feed)).filter(~F.col("accepted")).drop("op_norm", "accepted")
 
 
-def merge_feed(current: DataFrame, feed: DataFrame) -> DataFrame:
-    """The current ratings after the feed: ``(user_id, item_id, rating, ts)`` per surviving pair."""
-    events = event_status(distinct_events(feed)).filter("accepted")
-    base = current.select(
+def rating_states(ratings: DataFrame) -> DataFrame:
+    """Each rating as a possible state ``v`` of its (user, item), before any event of the same time."""
+    return ratings.select(
         *PAIR,
         F.struct(
             F.col("ts"),
@@ -50,7 +49,11 @@ def merge_feed(current: DataFrame, feed: DataFrame) -> DataFrame:
             F.col("rating"),
         ).alias("v"),
     )
-    upd = events.select(
+
+
+def event_states(feed: DataFrame) -> DataFrame:
+    """Each accepted event as a possible state ``v`` of its (user, item); a delete leaves one too."""
+    return event_status(distinct_events(feed)).filter("accepted").select(
         *PAIR,
         F.struct(
             F.col("ts"),
@@ -61,8 +64,21 @@ def merge_feed(current: DataFrame, feed: DataFrame) -> DataFrame:
             F.when(F.col("op_norm") == "upsert", F.col("rating")).alias("rating"),
         ).alias("v"),
     )
-    last = base.unionByName(upd).groupBy(*PAIR).agg(F.max("v").alias("v"))
-    return last.filter(~F.col("v.deleted")).select(*PAIR, F.col("v.rating").alias("rating"), F.col("v.ts").alias("ts"))
+
+
+def latest_states(states: DataFrame) -> DataFrame:
+    """The last state of every (user, item), in whatever order the states arrived."""
+    return states.groupBy(*PAIR).agg(F.max("v").alias("v"))
+
+
+def rated(latest: DataFrame) -> DataFrame:
+    """``(user_id, item_id, rating, ts)`` of the pairs whose last state is not a delete."""
+    return latest.filter(~F.col("v.deleted")).select(*PAIR, F.col("v.rating").alias("rating"), F.col("v.ts").alias("ts"))
+
+
+def merge_feed(current: DataFrame, feed: DataFrame) -> DataFrame:
+    """The current ratings after the feed: ``(user_id, item_id, rating, ts)`` per surviving pair."""
+    return rated(latest_states(rating_states(current).unionByName(event_states(feed))))
 
 
 def late_event_report(feed: DataFrame, late_after: int = 86400) -> DataFrame:

@@ -22,9 +22,11 @@ def _digits_bigint(s):
     return F.when(s.rlike(_DIGITS), s.try_cast("bigint"))
 
 
-def parse_rating_lines(lines: DataFrame, ts_end: int = TS_FILES_END) -> DataFrame:
+def parse_rating_lines(lines: DataFrame, ts_end: int = TS_FILES_END, carried: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
     """``(file, line_no, line)`` to ``(file, line_no, user_id, item_id, rating, ts, valid)``.
 
+    ``carried`` names the columns that are kept as they are.
+
     A line is valid when, after trimming white space at both ends, it has
     exactly four '::' fields: digit ids and time that fit BIGINT, a rating
     that is digits with an optional decimal part and one of the ten star
@@ -33,8 +35,7 @@ def parse_rating_lines(lines: DataFrame, ts_end: int = TS_FILES_END) -> DataFram
     trimmed = F.regexp_replace(F.col("line"), _EDGE_SPACE, "")
     f = F.split(trimmed, "::", -1)
     parsed = lines.select(
-        "file",
-        "line_no",
+        *carried,
         F.size(f).alias("_k"),
         _digits_bigint(F.get(f, 0)).alias("_u"),
         _digits_bigint(F.get(f, 1)).alias("_i"),
@@ -55,8 +56,7 @@ def parse_rating_lines(lines: DataFrame, ts_end: int = TS_FILES_END) -> DataFram
         return F.when(F.col("valid"), F.col(c))
 
     return parsed.select(
-        "file",
-        "line_no",
+        *carried,
         keep("_u").alias("user_id"),
         keep("_i").alias("item_id"),
         keep("_r").alias("rating"),

@@ -7,10 +7,11 @@ as the global mean are computed once and attached as literals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.operators.ranking import first_rows, top_k_with_ties
+from ratecraft.session import stash
 
 ROW_KEY = ["user_id", "item_id", "ts", "rating"]
 NUMERIC_COLUMNS = ["user_id", "item_id", "rating", "ts", "year", "age", "rate"]
@@ -54,140 +55,42 @@ def overview(rows: DataFrame) -> DataFrame:
     )
 
 
-# Rank accuracy of the bracketing sketches of ``exact_quantiles``.
-BRACKET_ACCURACY = 100_000
-
-# Most rows a bracket may hold before its distinct values are counted and
-# brought to the driver; a wider bracket is narrowed by another sketch over
-# its own rows (each pass shrinks it by about BRACKET_ACCURACY / 6).
-BRACKET_ROWS = 200_000
-
-# Sketch passes over one bracket before its values are counted as they are.
-MAX_NARROWING = 6
-
-
-def _probe_pair(p: float, n: int) -> tuple[float, float]:
-    """Sketch positions around rank position ``p`` of ``n`` values.
-
-    The margin covers the rank error of the sketch plus the gap between
-    ``1 + p (n - 1)`` and ``p n``.
-    """
-    margin = 3.0 / BRACKET_ACCURACY + 2.0 / max(n, 1)
-    return min(1.0, max(0.0, p - margin)), min(1.0, max(0.0, p + margin))
-
-
 def exact_quantiles(rows: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
     """Linearly interpolated quantiles (position 1 + p (n - 1)) of several columns, exactly.
 
-    Holding every distinct value would not fit for ids or times, so the
-    order statistics are found in passes whose state stays small:
-
-    1. ``percentile_approx`` brackets each needed pair of ranks;
-    2. one aggregate counts the values below and inside every bracket; a
-       bracket holding more than ``BRACKET_ROWS`` rows is narrowed by a
-       sketch over its own rows (all such brackets in one pass), and the
-       narrowed bracket is kept only if it still holds both ranks;
-    3. a grouped count returns the distinct values inside the brackets, and
-       the order statistics are read off exactly from the counts.
+    The distinct values are counted and sorted into ranges.  Adding up the
+    ranges tells which of them hold the wanted ranks, and only these are
+    added up value by value.  The driver gets two values for each quantile.
     """
-    sizes = rows.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
-    x = {c: F.col(c).cast("double") for c in columns}
-    # (column, prob index) -> [n, rank k, rank k + 1, lo, hi]
-    state: dict[tuple[str, int], list] = {}
-    aggs = []
-    for c in columns:
-        n = sizes[c]
-        if n:
-            probes = sorted({v for p in probs for v in _probe_pair(p, n)})
-            aggs.append(F.percentile_approx(x[c], probes, BRACKET_ACCURACY).alias(c))
-    first = rows.agg(*aggs).first() if aggs else None
-    for c in columns:
-        n = sizes[c]
-        if not n:
-            continue
-        probes = sorted({v for p in probs for v in _probe_pair(p, n)})
-        approx = dict(zip(probes, first[c]))
-        for i, p in enumerate(probs):
-            k = int((1 + p * (n - 1)) // 1)
-            lo, hi = (approx[v] for v in _probe_pair(p, n))
-            state[(c, i)] = [n, k, min(k + 1, n), lo, hi]
-
-    def count_brackets(brackets: dict) -> dict:
-        """(values below lo, values in [lo, hi]) of every bracket, in one aggregate."""
-        if not brackets:
-            return {}
-        out = []
-        for j, ((c, _), (lo, hi)) in enumerate(brackets.items()):
-            out += [
-                F.count_if(x[c] < F.lit(lo)).alias(f"b{j}"),
-                F.count_if((x[c] >= F.lit(lo)) & (x[c] <= F.lit(hi))).alias(f"i{j}"),
-            ]
-        row = rows.agg(*out).first()
-        return {key: (row[f"b{j}"], row[f"i{j}"]) for j, key in enumerate(brackets)}
-
-    counted = count_brackets({key: (s[3], s[4]) for key, s in state.items()})
-    for _ in range(MAX_NARROWING):
-        wide = [key for key, (_, inside) in counted.items() if inside > BRACKET_ROWS and state[key][3] < state[key][4]]
-        if not wide:
-            break
-        sketches = []
-        for j, key in enumerate(wide):
-            c = key[0]
-            n, k, k2, lo, hi = state[key]
-            below, inside = counted[key]
-            in_bracket = F.when((x[c] >= F.lit(lo)) & (x[c] <= F.lit(hi)), x[c])
-            lo_p = _probe_pair((k - below - 1) / max(inside - 1, 1), inside)[0]
-            hi_p = _probe_pair((k2 - below - 1) / max(inside - 1, 1), inside)[1]
-            sketches.append(F.percentile_approx(in_bracket, [lo_p, hi_p], BRACKET_ACCURACY).alias(f"s{j}"))
-        row = rows.agg(*sketches).first()
-        proposed = {key: tuple(row[f"s{j}"]) for j, key in enumerate(wide)}
-        checked = count_brackets(proposed)
-        narrowed = False
-        for key, (lo, hi) in proposed.items():
-            below, inside = checked[key]
-            n, k, k2 = state[key][:3]
-            holds = below < k and below + inside >= k2
-            if holds and inside < counted[key][1]:
-                state[key][3], state[key][4] = lo, hi
-                counted[key] = (below, inside)
-                narrowed = True
-        if not narrowed:
-            break
-
-    out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
-    if not state:
-        return out
-    parts = []
-    for c in columns:
-        keys = [key for key in state if key[0] == c]
-        if not keys:
-            continue
-        inside = F.lit(False)
-        for key in keys:
-            inside = inside | ((x[c] >= F.lit(state[key][3])) & (x[c] <= F.lit(state[key][4])))
-        parts.append(rows.select(F.lit(c).alias("column"), x[c].alias("v")).filter(inside))
-    union = parts[0]
-    for p_ in parts[1:]:
-        union = union.unionByName(p_)
-    values: dict[str, list[tuple[float, int]]] = {}
-    for r in union.groupBy("column", "v").agg(F.count(F.lit(1)).alias("c")).collect():
-        values.setdefault(r["column"], []).append((r["v"], r["c"]))
-    for (c, i), (n, k, k2, lo, hi) in state.items():
-        start = counted[(c, i)][0]
-        in_range = [(v, cnt) for v, cnt in sorted(values.get(c, [])) if lo <= v <= hi]
-
-        def order_stat(rank: int) -> float:
-            seen = start
-            for v, cnt in in_range:
-                seen += cnt
-                if seen >= rank:
-                    return v
-            raise ValueError("order statistic outside its bracket")
-
-        h = 1 + probs[i] * (n - 1)
-        lower, upper = order_stat(k), order_stat(k2)
-        out[c][i] = lower + (h - k) * (upper - lower)
-    return out
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns]))
+    tally = rows.select(each.alias("x")).select("x.*").where("value is not null")
+    tally = tally.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")).repartitionByRange("column", "value")
+    ordered = stash(tally.withColumn("part", F.spark_partition_id()), "value-counts")
+
+    by_column = Window.partitionBy("column")
+    ranges = ordered.groupBy("column", "part").agg(F.sum("n").alias("inside"))
+    position = 1 + F.col("p") * (F.col("total") - 1)
+    wanted = (
+        ranges.withColumn("total", F.sum("inside").over(by_column))
+        .withColumn("below", F.sum("inside").over(by_column.orderBy("part")) - F.col("inside"))
+        .withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+        .withColumn("share", position - F.floor(position))
+        .withColumn("rank", F.explode(F.array(F.floor(position), F.least(F.floor(position) + 1, F.col("total")))))
+        .where("below < rank and rank <= below + inside")
+        .select("column", "part", "below", "p", "share", "rank")
+        .distinct()
+    )
+    parts = wanted.select("column", "part", "below").distinct()
+    reached = F.col("below") + F.sum("n").over(Window.partitionBy("column", "part").orderBy("value"))
+    near = ordered.join(parts, ["column", "part"]).withColumn("reached", reached).drop("below")
+    found = (
+        near.join(wanted, ["column", "part"])
+        .where("reached >= rank and reached - n < rank")
+        .groupBy("column", "p")
+        .agg(F.min("value").alias("lower"), F.max("value").alias("upper"), F.first("share").alias("share"))
+    )
+    values = {(r.column, r.p): r.lower + r.share * (r.upper - r.lower) for r in found.collect()}
+    return {c: [values.get((c, float(p))) for p in probs] for c in columns}
 
 
 def column_summary(rows: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> DataFrame:

@@ -2,78 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators import feed as feed_ops
-from ratecraft.operators.cleaning import latest_ratings
 from ratecraft.operators.lines import new_catalogue_rows, new_rating_rows, parse_catalogue_lines, parse_rating_lines
 from ratecraft.plans.common import valid
-from ratecraft.session import materialize, new_path, write_table
+from ratecraft.plans.store import current_ratings, stored_or_empty, update_ratings
+from ratecraft.session import new_path, stash, write_table
 from ratecraft.sources import tables
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def append_ratings(spark: SparkSession, parsed: DataFrame, path: str) -> None:
+    """Append the valid parsed ratings that the table at ``path`` lacks, exact repeats once."""
+    new_rating_rows(parsed, stored_or_empty(spark, path, parsed.select(*RATING_COLUMNS))).write.mode("append").parquet(path)
 
 
-def append_ratings(spark: SparkSession, parsed: DataFrame, table_path: str) -> int:
-    """Append the valid parsed ratings not yet stored at ``table_path``; returns rows added.
-
-    Exact repeats are stored once, so running twice over the same files adds nothing.
-    """
-    stored = _read_or_empty(spark, table_path, "user_id bigint, item_id bigint, rating double, ts bigint")
-    fresh = new_rating_rows(parsed, stored)
-    staged = materialize(fresh)
-    added = staged.count()
-    if added:
-        staged.write.mode("append").parquet(table_path)
-    return added
-
-
-def ingest_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_rating_lines(spark: SparkSession, folder: str, ratings_path: str | None = None) -> DataFrame:
     """Every rating line parsed and flagged; invalid lines quarantined, valid ones appended.
 
-    The quarantine (file, line_no, line) and the appended ratings table are
-    written under the shared folder; the per-line table is returned.
+    Valid ratings that the table at ``ratings_path`` lacks are appended to it,
+    so a rerun adds nothing; without a path a new table is begun under the
+    shared folder, where the quarantine (file, line_no, line) also goes.
     """
-    lines = tables.rating_lines(spark, folder)
-    parsed = parse_rating_lines(lines)
     root = new_path(spark, "ingest-ratings")
+    parsed = parse_rating_lines(tables.rating_lines(spark, folder), carried=("file", "line_no", "line"))
     out = write_table(parsed, f"{root}/parsed")
-    write_table(lines.join(out.filter(~F.col("valid")).select("file", "line_no"), ["file", "line_no"], "left_semi"), f"{root}/quarantine")
-    append_ratings(spark, out, f"{root}/ratings")
-    return out
+    write_table(out.filter(~F.col("valid")).select("file", "line_no", "line"), f"{root}/quarantine")
+    append_ratings(spark, out, ratings_path or f"{root}/ratings")
+    return out.drop("line")
 
 
-def ingest_catalogue_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every catalogue line parsed and flagged; new items appended to a catalogue copy."""
-    lines = tables.catalogue_lines(spark, folder)
-    parsed = parse_catalogue_lines(lines)
+def ingest_catalogue_lines(spark: SparkSession, folder: str, catalogue_path: str | None = None) -> DataFrame:
+    """Every catalogue line parsed and flagged; invalid lines quarantined, new items appended.
+
+    New items are appended to the catalogue stored at ``catalogue_path``, or
+    without a path to a copy of the folder's catalogue under the shared folder.
+    """
     root = new_path(spark, "ingest-catalogue")
-    out = write_table(parsed, f"{root}/parsed")
+    out = write_table(parse_catalogue_lines(tables.catalogue_lines(spark, folder)), f"{root}/parsed")
     write_table(out.filter(~F.col("valid")), f"{root}/quarantine")
-    write_table(new_catalogue_rows(out, tables.catalogue(spark, folder)), f"{root}/new_items")
+    if catalogue_path is None:
+        catalogue_path = f"{root}/catalogue"
+        write_table(tables.catalogue(spark, folder), catalogue_path)
+    new_catalogue_rows(out, spark.read.parquet(catalogue_path)).write.mode("append").parquet(catalogue_path)
     return out
 
 
-def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest valid rating per (user, item) of the dump, before the feed."""
-    return latest_ratings(valid(spark, folder)).select(*RATING_COLUMNS)
+def merge_rating_feed(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The current ratings after applying the dump and the change feed to the rating store.
 
-
-def merge_rating_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The current ratings after applying the change feed; rejected events quarantined."""
-    feed = tables.rating_feed(spark, folder)
-    root = new_path(spark, "merge-feed")
-    write_table(feed_ops.rejected_events(feed), f"{root}/rejected")
-    return write_table(feed_ops.merge_feed(current_ratings(spark, folder), feed), f"{root}/ratings")
+    ``store`` names an existing store (see ``plans.store``); without one a new
+    store is begun under the shared folder.  Rejected events are quarantined there.
+    """
+    store = store or new_path(spark, "rating-store")
+    update_ratings(spark, store, ratings=valid(spark, folder), feed=tables.rating_feed(spark, folder))
+    return current_ratings(spark, store)
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +69,7 @@ def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_effect_refresh(spark: SparkSession, folder: str, lam: float = 5.5) -> DataFrame:
     """Shrunken item effects recomputed over the ratings after the feed; written as a table."""
-    merged = merge_rating_feed(spark, folder)
+    merged = stash(merge_rating_feed(spark, folder), "merged-ratings")
     mu = merged.agg(F.avg("rating")).first()[0]
     eff = merged.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - F.lit(mu)).alias("_s")

@@ -47,15 +47,21 @@ def read_ratings_text(spark: SparkSession, path: str) -> DataFrame:
 LINES_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
-def read_text_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Lines of the text files under ``path`` as ``(file, line_no, line)``.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of all text files below ``path`` as ``(file, line)``; large files are read by several tasks."""
+    reader = spark.read.schema(LINES_SCHEMA).option("lineSep", "\n").option("recursiveFileLookup", "true")
+    return reader.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of all text files below ``path`` as ``(file, line_no, line)``.
 
     Each file is read whole and split at line feeds, which gives 1-based line
-    numbers; a final empty piece after the last line feed is not a line.
+    numbers; a final empty piece after the last line feed is not a line.  For
+    small files only, such as catalogue updates.
     """
-    reader = spark.readStream if stream else spark.read
-    raw = reader.schema(LINES_SCHEMA).option("wholetext", "true").format("text").load(path)
-    return lines_of_files(raw.select(F.col("_metadata.file_path").alias("file"), "value"))
+    reader = spark.read.schema(LINES_SCHEMA).option("wholetext", "true").option("recursiveFileLookup", "true")
+    return lines_of_files(reader.text(path).select(F.col("_metadata.file_path").alias("file"), "value"))
 
 
 def lines_of_files(files: DataFrame, file_col: str = "file", text_col: str = "value") -> DataFrame:

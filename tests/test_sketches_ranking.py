@@ -59,19 +59,22 @@ def test_exact_quantiles_interpolate(spark):
     assert exact_quantiles(big, ["x"], [0.1, 0.5])["x"] == [20000.0, 100000.0]
 
 
-def test_wide_brackets_are_narrowed_before_counting(spark, monkeypatch):
+def test_exact_quantiles_over_many_ranges(spark):
     import numpy as np
 
     from ratecraft.operators import profile
 
-    monkeypatch.setattr(profile, "BRACKET_ROWS", 50)
-    monkeypatch.setattr(profile, "BRACKET_ACCURACY", 200)
     rnd = np.random.default_rng(4)
     # skewed values with a heavy repeated value and nulls
     vals = np.concatenate([rnd.exponential(1000.0, 30000).round(1), np.full(8000, 77.0)])
     rows = [(float(v),) for v in vals] + [(None,)] * 50
     df = spark.createDataFrame(rows, "x double").repartition(5)
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = profile.exact_quantiles(df, ["x"], probs)["x"]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = profile.exact_quantiles(df, ["x"], probs)["x"]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert profile.exact_quantiles(df.limit(0), ["x"], probs)["x"] == [None] * len(probs)
     want = np.quantile(vals, probs)
     assert np.allclose(got, want, rtol=0, atol=1e-9)
