@@ -32,6 +32,8 @@ ARCHIVE_BYTES = 1 << 30
 # Ranges are read together up to this size, if no more than GAP bytes lie between them.
 READ_BYTES = 8 << 20
 GAP = 64 << 10
+# Bytes unpacked at a time while indexing; what lies behind a record's end is copied.
+FED_BYTES = 16 << 10
 # Archived bytes that one task reads.
 TASK_BYTES = 128 << 20
 INDEX = "file string, offset long, length long, record_id string, record_type string, url string, digest string, refers_to string"
@@ -84,14 +86,15 @@ def write_archives(pages: DataFrame, folder: str, date: datetime | None = None)
 def _members(store: FileSystem, path: str) -> Iterator[tuple[int, int, bytes]]:
     """Offset, length and first bytes of each gzip member of a file."""
     with store.open_input_stream(path, compression=None) as f:
-        at, data = 0, f.read(READ_BYTES)
+        at, data = 0, memoryview(f.read(READ_BYTES))
         while data:
             member, start, length = zlib.decompressobj(31), b"", 0
             while not member.eof and data:
-                text = member.decompress(data)
+                text = member.decompress(data[:FED_BYTES])
                 start += text[: max(0, (1 << 16) - len(start))]
-                length += len(data) - len(member.unused_data)
-                data = member.unused_data or f.read(READ_BYTES)
+                used = min(len(data), FED_BYTES) - len(member.unused_data)
+                length += used
+                data = data[used:] or memoryview(f.read(READ_BYTES))
             yield at, length, start
             at += length
 
