@@ -16,6 +16,8 @@ from ratecraft.session import stash
 
 # A document stays if the classifier finds good quality at least this likely.
 LEAST_QUALITY = 0.3
+# Documents are near copies from this similarity on, in percent.
+COPY_PERCENT = 80
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,7 +31,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return near_dedup.drop_near_duplicates(docs)
+    return near_dedup.drop_near_duplicates(docs, COPY_PERCENT)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -30,6 +30,8 @@ from ratecraft.session import stash
 
 RETAINED = 34
 RUN = 3
+# Sets of four and of five values can be 0.8 similar and share no longer run than two, so sets up to this size have those too.
+FEW = 5
 # Members of a list whose pairs are all compared; longer lists go by their rarest shingles.
 SHORT_LIST = 32
 # The estimate from two sketches strays by 0.06 on average, so this misses nothing at 0.8 and above.
@@ -81,6 +83,11 @@ def _attach(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     return pairs
 
 
+def _runs(length: int) -> Column:
+    starts = F.sequence(F.lit(1), F.size("sketch") - length + 1)
+    return F.transform(starts, lambda i: F.xxhash64(F.slice("sketch", i, length)))
+
+
 def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs whose similarity may be high: the share of the union's smallest values that both sets have."""
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, RETAINED)
@@ -145,8 +152,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     joined = sketched.where("n > 0").join(same.withColumnRenamed("signature", "s"), F.col("signature") == F.col("s"))
     one_each = stash(joined.where("doc_id = first_id").select(F.col("doc_id").alias("id"), "n", "sketch"), "one-each")
 
-    starts = F.sequence(F.lit(1), F.size("sketch") - RUN + 1)
-    runs = F.transform(starts, lambda i: F.xxhash64(F.slice("sketch", i, RUN)))
+    runs = F.when(F.col("n") <= FEW, F.concat(_runs(RUN), _runs(RUN - 1))).otherwise(_runs(RUN))
     lists = one_each.where(F.size("sketch") >= RUN).select("id", "n", F.lit(1).alias("place"), F.explode(runs).alias("key"))
     members = stash(_members(lists), "lists")
     short = members.where(F.col("members") <= SHORT_LIST)

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ratecraft.llm import (
     chat, decontamination, exact_dedup, mixing, near_dedup, quality, secrets, tokens, url_filter, warc,
 )
@@ -84,6 +85,18 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, short_list):
     assert len({v[1] for v in want.values()}) > 25
 
 
+def test_corpus_keeps_one_of_copies_from_80_percent_on(spark):
+    rng = random.Random(6)
+    long = prose(rng, 100).split()
+    texts = [" ".join(long), " ".join(long[:90]) + " " + prose(rng, 10)]
+    for _ in range(40):
+        words = prose(rng, 9).split()
+        texts += [" ".join(words), " ".join(words[:8])]
+    df = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], DOCS)
+    kept = {r.doc_id for r in corpus_pipeline.one_of_near_copies(spark, df, "").collect()}
+    assert kept == set(range(0, len(texts), 2))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = by_id(components(spark.createDataFrame(links, "a long, b long")))
