@@ -108,13 +108,17 @@ def _members(lists: DataFrame) -> DataFrame:
 
 
 def _links_of_long_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """All links among ``sets`` (``id``, ``shingles``), joined by their rarest shingles."""
-    each = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    """All links among ``sets`` (``id``, ``shingles``), joined by their rarest shingles.
+
+    Sets that share an id are ranked each by itself, and repeated ones count once.
+    """
+    told_apart = sets.withColumn("set", F.xxhash64("shingles"))
+    each = told_apart.select("id", "set", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
     common = each.groupBy(F.col("key").alias("k")).agg(F.count("*").alias("held_by"))
     ranked = each.join(common, F.col("key") == F.col("k")).drop("k")
-    of_doc = Window.partitionBy("id")
-    place = F.row_number().over(of_doc.orderBy("held_by", "key"))
-    rare = ranked.select("*", place.alias("place"), F.avg("held_by").over(of_doc).alias("typical"))
+    of_set = Window.partitionBy("id", "set")
+    place = F.dense_rank().over(of_set.orderBy("held_by", "key"))
+    rare = ranked.select("*", place.alias("place"), F.avg("held_by").over(of_set).alias("typical")).distinct()
     rare = rare.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
     members = stash(_members(rare.select("key", "id", "n", "place", "typical")), "rare")
     short, long = members.where(F.col("members") <= SHORT_LIST), members.where(F.col("members") > SHORT_LIST)
@@ -166,7 +170,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     links = _confirmed(pairs, sets, percent).unionByName(
         _links_of_long_lists(sets.join(crowded, "id", "left_semi"), percent)
     )
-    groups = components(links)
+    # An id with several texts joins the groups of them all.
+    firsts = joined.where("doc_id is not null").groupBy("doc_id").agg(F.collect_set("first_id").alias("firsts"))
+    shared = firsts.where(F.size("firsts") > 1).select(F.col("doc_id").alias("a"), F.explode("firsts").alias("b"))
+    groups = components(links.unionByName(shared))
     firsts = same.join(groups, F.col("first_id") == F.col("node"), "left").select(
         F.col("signature").alias("s"), F.coalesce("component", "first_id").alias("group_id")
     )

@@ -85,6 +85,18 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, short_list):
     assert len({v[1] for v in want.values()}) > 25
 
 
+def test_rows_that_share_an_id_are_one_document(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SHORT_LIST", 2)
+    rng = random.Random(7)
+    base = prose(rng, 60)
+    texts = [f"{base} {prose(rng, 4)}" for _ in range(12)] + [prose(rng, 30)]
+    once = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert by_id(near_dedup.near_duplicates(once.union(once))) == by_id(near_dedup.near_duplicates(once))
+    a, b = prose(rng, 30), prose(rng, 30)
+    linked = spark.createDataFrame([(1, a), (5, a), (5, b), (9, b)], "doc_id long, text string")
+    assert {r.component_id for r in near_dedup.near_duplicates(linked).collect()} == {1}
+
+
 def test_corpus_keeps_one_of_copies_from_80_percent_on(spark):
     rng = random.Random(6)
     long = prose(rng, 100).split()
