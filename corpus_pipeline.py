@@ -22,8 +22,10 @@ COPY_PERCENT = 80
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     weights = quality.train(docs, rows.read(spark, folder, "labels"))
-    low = quality.quality_scores(docs, weights).where(F.col("score") < LEAST_QUALITY).select("doc_id")
-    return rows.pick(docs, stash(low, "low-quality"), ["doc_id"], keep=False)
+    keyed = docs.withColumn("row_key", rows.row_key("doc_id", "text"))
+    low = quality.quality_scores(keyed, weights, "row_key").where(F.col("score") < LEAST_QUALITY)
+    low = stash(low.select(F.col("doc_id").alias("row_key")), "low-quality")
+    return rows.pick(keyed, low, ["row_key"], keep=False).select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -79,37 +79,43 @@ def similar_items(windows: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def leaks(
-    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """One row per document and benchmark item (``item_id``, ``text``) that it holds.
-
-    Columns: ``doc_id``, ``item_id``, ``similarity`` (0.8 to 1) and the place
-    of the passage, ``start_word`` and ``n_words``, counting runs of letters
-    and digits.  Case, punctuation and white space don't matter.  Items and
-    documents that are null or have fewer than five words match nothing;
-    repeated rows give one row.
-    """
+def _held_items(docs: DataFrame, benchmark: DataFrame, text_col: str) -> DataFrame:
+    """Windows of ``docs`` (told apart by ``row_key``) that are like an item: ``start_word``, ``w``, ``item_id``, ``similarity``."""
     items = stash(benchmark.select("item_id", words(F.col("text")).alias("w")).where(F.size("w") >= WIDTH), "benchmark")
     places = items.select(F.size("w").alias("n_words"), F.posexplode(shingle_hashes("w")).alias("at", "item_shingle")).distinct()
 
-    texts = docs.select(F.col(id_col).alias("doc_id"), words(F.col(text_col)).alias("w"))
-    seen = texts.select("doc_id", F.posexplode(shingle_hashes("w")).alias("place", "shingle"))
+    texts = docs.select("row_key", words(F.col(text_col)).alias("w"))
+    seen = texts.select("row_key", F.posexplode(shingle_hashes("w")).alias("place", "shingle"))
     start = F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start_word")
-    found = seen.join(places, F.col("shingle") == F.col("item_shingle")).select("doc_id", start, "n_words").distinct()
+    found = seen.join(places, F.col("shingle") == F.col("item_shingle")).select("row_key", start, "n_words").distinct()
     found = stash(found, "places")
 
-    holding = rows.pick(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), found, ["doc_id"], keep=True)
+    holding = rows.pick(docs.select("row_key", F.col(text_col).alias("text")), found, ["row_key"], keep=True)
     cut = F.slice("words", F.col("start_word") + 1, F.col("n_words"))
-    windows = found.join(holding.select("doc_id", words(F.col("text")).alias("words")), "doc_id").select(
-        "doc_id", "start_word", cut.alias("w")
+    windows = found.join(holding.select("row_key", words(F.col("text")).alias("words")), "row_key").select(
+        "row_key", "start_word", cut.alias("w")
     )
     windows = stash(windows.where(F.size("w") >= WIDTH).withColumn("window", F.sha2(F.array_join("w", " "), 256)), "cuts")
     alike = similar_items(windows.select("window", "w").dropDuplicates(["window"]), items)
+    return windows.join(alike, "window")
+
+
+def leaks(
+    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row per document and benchmark item (``item_id``, ``text``) that it holds.
+
+    Columns: ``doc_id``, ``item_id``, ``similarity`` (0.8 to 1) and the place
+    of the passage, ``start_word`` and ``n_words``, counting runs of letters
+    and digits.  Case, punctuation and white space don't matter.  Items and
+    documents that are null or have fewer than five words match nothing;
+    repeated rows give one row, and different texts without an id one each.
+    """
+    found = _held_items(docs.withColumn("row_key", rows.row_key(id_col, text_col)), benchmark, text_col)
     best = F.max(F.struct("similarity", -F.col("start_word"), F.size("w").alias("n_words"))).alias("best")
+    document = F.when(F.col("row_key.no_id"), F.col("row_key.text_hash")).alias("text_hash")
     return (
-        windows.join(alike, "window")
-        .groupBy("doc_id", "item_id")
+        found.groupBy(F.col("row_key.id").alias("doc_id"), document, "item_id")
         .agg(best)
         .select("doc_id", "item_id", "best.similarity", (-F.col("best.col2")).alias("start_word"), "best.n_words")
     )
@@ -117,8 +123,9 @@ def leaks(
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    found = leaks(docs, benchmark, id_col, text_col).select(F.col("doc_id").alias(id_col))
-    return rows.pick(docs, stash(found, "leaks"), [id_col], keep=False)
+    keyed = docs.withColumn("row_key", rows.row_key(id_col, text_col))
+    found = _held_items(keyed, benchmark, text_col).select("row_key")
+    return rows.pick(keyed, stash(found, "leaks"), ["row_key"], keep=False).select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -184,9 +184,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near copies: that with the smallest id."""
-    gone = near_duplicates(docs, percent, id_col, text_col).where("not kept").select(F.col("doc_id").alias(id_col))
-    return rows.pick(docs, stash(gone, "near-copies"), [id_col], keep=False)
+    """``docs`` with one document of each group of near copies: that with the smallest id.
+
+    Rows are told apart by id and text, so texts without an id, or with the
+    same one, stay or go each by itself.
+    """
+    keyed = docs.withColumn("row_key", rows.row_key(id_col, text_col))
+    gone = near_duplicates(keyed, percent, "row_key", text_col).where("not kept").select(F.col("doc_id").alias("row_key"))
+    return rows.pick(keyed, stash(gone, "near-copies"), ["row_key"], keep=False).select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,11 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """A key that two rows share only if both their ids and their texts are equal; it sorts by id, rows without one last."""
+    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+
+
 def bitmap(hashes: DataFrame) -> DataFrame:
     """A bitmap of fixed size over the long column ``h``: rows (``bm_word``, ``bm_mask``)."""
     slot = F.pmod(F.col("h"), F.lit(SLOTS))

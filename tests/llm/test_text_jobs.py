@@ -109,6 +109,25 @@ def test_corpus_keeps_one_of_copies_from_80_percent_on(spark):
     assert kept == set(range(0, len(texts), 2))
 
 
+def test_corpus_rows_without_an_id_stay_or_go_each_by_itself(spark, tmp_path):
+    rng = random.Random(8)
+    item, copied, clean = prose(rng, 20), prose(rng, 60), prose(rng, 60)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    labels = spark.range(400).select(F.col("id").alias("doc_id"), (F.col("id") % 4 != 0).cast("int").alias("quality"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+
+    def left(stage, *docs):
+        return {tuple(r)[:2] for r in stage(spark, spark.createDataFrame([(*d, "a") for d in docs], DOCS), str(tmp_path)).collect()}
+
+    assert left(corpus_pipeline.without_benchmark, (None, item), (None, clean)) == {(None, clean)}
+    near = left(corpus_pipeline.one_of_near_copies, (3, copied), (None, copied + " end"), (None, clean), (None, clean + " end"))
+    assert (3, copied) in near and len(near) == 2
+    good = [(i, " ".join(w + ("" if i % 4 else "#%") for w in prose(rng, 30).split())) for i in range(400)]
+    low = (None, clean.replace(" ", "#% "))
+    kept = left(corpus_pipeline.good_quality, *good, (None, clean), low)
+    assert (None, clean) in kept and low not in kept
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = by_id(components(spark.createDataFrame(links, "a long, b long")))
