@@ -29,13 +29,25 @@ DIM = 8
 # them in characters: together they bound what the one task that learns holds.
 SAMPLE = 8_000
 SAMPLE_CHARS = 60_000
-# Words whose scores a worker remembers before it starts anew.
+# Words whose scores or features a worker remembers before it starts anew.
 REMEMBERED = 500_000
+# Longer words are cut into pieces of this size, which share OVERLAP characters so that no n-gram is lost.
+PIECE = 40
+OVERLAP = 3
+
+
+def pieces(text: str) -> list[str]:
+    """The words of a text; a long run without blanks, such as a Chinese sentence, gives several."""
+    found = text.split()
+    if max(map(len, found), default=0) <= PIECE:
+        return found
+    step = PIECE - OVERLAP
+    return [w[i : i + PIECE] for w in found for i in range(0, max(1, len(w) - OVERLAP), step)]
 
 
 def features(word: str) -> list[int]:
     """Table rows of the word and its n-grams of three and four characters."""
-    w = f"<{word[:40]}>"
+    w = f"<{word}>"
     grams = [w[i : i + n] for n in (3, 4) for i in range(len(w) - n + 1)]
     return [crc32(g.encode("utf-8", "replace")) % BUCKETS for g in [word, *grams]]
 
@@ -48,10 +60,12 @@ def fit(texts: list[str], labels: list[int], epochs: int = 8, rate: float = 4.0,
     cache: dict[str, np.ndarray] = {}
     bags = []
     for text in texts:
-        words = Counter(text.split())
+        words = Counter(pieces(text))
         if not words:
             bags.append(None)
             continue
+        if len(cache) >= REMEMBERED:
+            cache.clear()
         for w in words:
             if w not in cache:
                 cache[w] = np.array(features(w), np.int32)
@@ -90,7 +104,7 @@ class Scores(dict):
         return s
 
     def score(self, text: str | None) -> float:
-        words = (text or "").split()
+        words = pieces(text or "")
         logit = self.bias + (sum(map(self.__getitem__, words)) / len(words) if words else 0.0)
         return float(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
 

@@ -196,6 +196,17 @@ def test_quality_is_learned_from_words_and_their_parts(spark):
     assert not quality.train(docs, labels.limit(0)).any()
 
 
+def test_quality_is_learned_from_all_of_a_text_without_blanks(spark):
+    rng = random.Random(9)
+    start = "".join(chr(0x4E00 + rng.randrange(500)) for _ in range(50))
+    texts = [start + "".join(chr(0x5000 + 5 * (i % 2) + rng.randrange(5)) for _ in range(300)) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    scored = quality.quality_scores(docs, quality.train(docs, labels)).where(quality.held_out(F.col("doc_id"))).collect()
+    right = sum((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scored) / len(scored)
+    assert right > 0.95
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(4)
     sizes = {"a": 400, "b": 100, "c": 300, None: 50}
