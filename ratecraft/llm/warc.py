@@ -84,23 +84,28 @@ def write_archives(pages: DataFrame, folder: str, date: datetime | None = None)
 
 
 def _members(store: FileSystem, path: str) -> Iterator[tuple[int, int, bytes]]:
-    """Offset, length and first bytes of each gzip member of a file."""
+    """Offset, length and WARC header, however long, of each gzip member of a file."""
     with store.open_input_stream(path, compression=None) as f:
         at, data = 0, memoryview(f.read(READ_BYTES))
         while data:
-            member, start, length = zlib.decompressobj(31), b"", 0
+            member, head, length, whole = zlib.decompressobj(31), bytearray(), 0, False
             while not member.eof and data:
                 text = member.decompress(data[:FED_BYTES])
-                start += text[: max(0, (1 << 16) - len(start))]
+                if not whole:
+                    seen = max(0, len(head) - 3)
+                    head += text
+                    end = head.find(b"\r\n\r\n", seen)
+                    whole = end >= 0
+                    del head[end if whole else len(head) :]
                 used = min(len(data), FED_BYTES) - len(member.unused_data)
                 length += used
                 data = data[used:] or memoryview(f.read(READ_BYTES))
-            yield at, length, start
+            yield at, length, bytes(head)
             at += length
 
 
-def _headers(start: bytes) -> dict[str, str]:
-    lines = start.partition(b"\r\n\r\n")[0].decode("utf-8", "replace").split("\r\n")[1:]
+def _headers(head: bytes) -> dict[str, str]:
+    lines = head.decode("utf-8", "replace").split("\r\n")[1:]
     return dict(x.split(": ", 1) for x in lines if ": " in x)
 
 
@@ -111,8 +116,8 @@ def index_archives(files: DataFrame) -> DataFrame:
         for batch in batches:
             for file in batch.column(0).to_pylist():
                 found = []
-                for offset, length, start in _members(*FileSystem.from_uri(file)):
-                    head = _headers(start)
+                for offset, length, header in _members(*FileSystem.from_uri(file)):
+                    head = _headers(header)
                     found.append({"file": file, "offset": offset, "length": length} | {k: head.get(h) for k, h in _HEADERS.items()})
                 types = [(k, pa.int64() if k in ("offset", "length") else pa.string()) for k in ["file", "offset", "length", *_HEADERS]]
                 yield pa.RecordBatch.from_pylist(found, schema=pa.schema(types))
@@ -121,7 +126,7 @@ def index_archives(files: DataFrame) -> DataFrame:
     return files.select("file").repartition(max(1, files.count())).mapInArrow(scan, INDEX)
 
 
-def _ranges(places: list[tuple[str, int, int]]) -> Iterator[list[tuple[str, int, int]]]:
+def grouped_ranges(places: list[tuple[str, int, int]]) -> Iterator[list[tuple[str, int, int]]]:
     """Places in order, grouped into those read together."""
     group: list[tuple[str, int, int]] = []
     for p in places:
@@ -142,7 +147,7 @@ def read_records(index: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group in _ranges(list(zip(*(c.to_pylist() for c in batch.columns)))):
+            for group in grouped_ranges(list(zip(*(c.to_pylist() for c in batch.columns)))):
                 store, path = FileSystem.from_uri(group[0][0])
                 first = group[0][1]
                 with store.open_input_file(path) as f:
