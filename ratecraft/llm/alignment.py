@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratecraft.llm import rows
-from ratecraft.llm.encoding import WordIds
+from ratecraft.llm.encoding import WordIds, byte_level_alphabet
 from ratecraft.session import stash
 
 # Characters of text that are aligned at once; a longer text is aligned alone.
@@ -37,23 +37,12 @@ FREQUENT = 1_000_000
 GROUPS = "array<struct<a: array<int>, b: array<int>>>"
 
 
-def byte_level_alphabet() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for.
-
-    Printable Latin-1 characters stand for themselves, and the other bytes, in
-    order, are written as the characters from U+0100 on.
-    """
-    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    other = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-
-
 class Encoders:
     """Both tokenizers, giving the ids of a text and the bytes of each id."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
         self.words = WordIds(byte_level, plain_specials=True)
-        alphabet = byte_level_alphabet()
+        alphabet = {c: b for b, c in byte_level_alphabet().items()}
         vocabulary = Tokenizer.from_buffer(byte_level).get_vocab()
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():

@@ -7,16 +7,37 @@ import struct
 
 from tokenizers import Tokenizer
 
+from ratecraft.llm.tokens import PRE_TOKENS
+
 # A blank between two characters that are no white space: byte-level encoders always start a new piece there.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
+# Where this occurs, not every blank starts a word.
+BLANK_RUN = re.compile(r"\s\s")
 # Words that a worker remembers before it starts anew, and the longest of them.
 REMEMBERED = 1_000_000
 LONGEST = 60
 
 
+def byte_level_alphabet() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, and the other bytes, in
+    order, are written as the characters from U+0100 on.
+    """
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    other = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Token ids by word, as little-endian unsigned 32-bit integers; a missing word is encoded and kept.
 
+    Its pieces, such as the bare word and the full stop behind it, are kept too.
+
     ``model`` is the file of a byte-level encoder whose special tokens hold no
     blank.  With ``plain_specials`` their strings inside a text are plain text.
     """
@@ -24,11 +45,18 @@ class WordIds(dict):
     def __init__(self, model: bytes, plain_specials: bool = False):
         super().__init__()
         self.tokenizer = Tokenizer.from_buffer(model)
-        self.tokenizer.encode_special_tokens = plain_specials
+        self.merge = self.tokenizer.model.tokenize
+        self.alphabet = byte_level_alphabet()
+        self.specials = [] if plain_specials else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        one_piece = word[:1] == " " and word[1:].isalpha()
+        if not one_piece and any(s in word for s in self.specials):
+            packed = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif not one_piece and len(pieces := PRE_TOKENS.findall(word)) > 1:
+            packed = b"".join(map(self.__getitem__, pieces))
+        else:
+            packed = _packed([t.id for t in self.merge(word.encode().decode("latin-1").translate(self.alphabet))])
         if len(word) <= LONGEST:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -37,5 +65,5 @@ class WordIds(dict):
 
     def of(self, text: str) -> bytes:
         """The ids of a whole text."""
-        first, *rest = WORD_START.split(text)
+        first, *rest = WORD_START.split(text) if BLANK_RUN.search(text) else text.split(" ")
         return b"".join([self[first], *[self[" " + word] for word in rest]])

@@ -35,7 +35,7 @@ from ratecraft.session import new_path, stash
 
 MAGIC = b"TOKENS01"
 DICTIONARY_BYTES = 64 << 10
-# Short documents that the dictionary is trained on at most; only sizes depend on it, never ids.
+# About how many short documents the dictionary is trained on; only sizes depend on it, never ids.
 SAMPLE = 4_000
 SAMPLE_CHARS = 4_000
 LEVEL = 3
@@ -72,8 +72,11 @@ def _write_dictionary(texts: DataFrame, folder: str, model: bytes, run: str) ->
             f.write(data)
         yield pa.RecordBatch.from_arrays([pa.array([name])], ["name"])
 
-    short = texts.where(F.length("text").between(1, SAMPLE_CHARS)).orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE)
-    return short.select("text").repartition(1).mapInArrow(train, "name string").first()[0]
+    short = texts.where(F.length("text").between(1, SAMPLE_CHARS))
+    # One document in this many, so about SAMPLE in all.
+    each = max(1, short.count() // SAMPLE)
+    picked = short.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(each)) == 0)
+    return picked.select("text").repartition(1).mapInArrow(train, "name string").first()[0]
 
 
 def _dictionary(folder: str, name: str) -> zstandard.ZstdCompressionDict:
