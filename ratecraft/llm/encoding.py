@@ -18,6 +18,11 @@ REMEMBERED = 1_000_000
 LONGEST = 60
 
 
+def words_of(text: str) -> list[str]:
+    """The text, cut at single blanks between words; the blanks are left out."""
+    return WORD_START.split(text) if BLANK_RUN.search(text) else text.split(" ")
+
+
 def byte_level_alphabet() -> dict[int, str]:
     """The character that stands for each byte in a byte-level vocabulary.
 
@@ -29,41 +34,56 @@ def byte_level_alphabet() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class WordIds(dict):
-    """Token ids by word, as little-endian unsigned 32-bit integers; a missing word is encoded and kept.
+    """Token ids of a blank and the word behind it, by word; a missing word is encoded and kept.
 
-    Its pieces, such as the bare word and the full stop behind it, are kept too.
-
-    ``model`` is the file of a byte-level encoder whose special tokens hold no
-    blank.  With ``plain_specials`` their strings inside a text are plain text.
+    Ids are little-endian unsigned 32-bit integers.  ``model`` is the file of a
+    byte-level encoder whose special tokens hold no blank.  With
+    ``plain_specials`` their strings inside a text are plain text.
     """
 
-    def __init__(self, model: bytes, plain_specials: bool = False):
+    def __init__(self, model: bytes, plain_specials: bool = False, remembered: int = REMEMBERED):
         super().__init__()
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_buffer(model)
         self.merge = self.tokenizer.model.tokenize
         self.alphabet = byte_level_alphabet()
         self.specials = [] if plain_specials else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.pieces: dict[str, bytes] = {}
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a text that the encoder doesn't cut before it merges characters."""
+        packed = self.pieces.get(piece)
+        if packed is None:
+            ids = [t.id for t in self.merge(piece.encode().decode("latin-1").translate(self.alphabet))]
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+            if len(piece) <= LONGEST:
+                if len(self.pieces) >= self.remembered:
+                    self.pieces.clear()
+                self.pieces[piece] = packed
+        return packed
+
+    def exact(self, text: str) -> bytes:
+        """Ids of a text, without a blank before it."""
+        if any(s in text for s in self.specials):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join(map(self._piece, PRE_TOKENS.findall(text)))
 
     def __missing__(self, word: str) -> bytes:
-        one_piece = word[:1] == " " and word[1:].isalpha()
-        if not one_piece and any(s in word for s in self.specials):
-            packed = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        elif not one_piece and len(pieces := PRE_TOKENS.findall(word)) > 1:
-            packed = b"".join(map(self.__getitem__, pieces))
+        if word.isalpha():
+            packed = self._piece(" " + word)
+        elif word[:-1].isalpha() and word[-1] in ".,;:!?":
+            packed = self._piece(" " + word[:-1]) + self._piece(word[-1])
         else:
-            packed = _packed([t.id for t in self.merge(word.encode().decode("latin-1").translate(self.alphabet))])
+            packed = self.exact(" " + word)
         if len(word) <= LONGEST:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.remembered:
                 self.clear()
             self[word] = packed
         return packed
 
     def of(self, text: str) -> bytes:
         """The ids of a whole text."""
-        first, *rest = WORD_START.split(text) if BLANK_RUN.search(text) else text.split(" ")
-        return b"".join([self[first], *[self[" " + word] for word in rest]])
+        first, *rest = words_of(text)
+        return b"".join([self.exact(first), *map(self.__getitem__, rest)])

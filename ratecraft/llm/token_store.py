@@ -59,8 +59,8 @@ def trained(samples: list[bytes]) -> bytes:
         return b"".join(samples)[-DICTIONARY_BYTES:]
 
 
-def _write_dictionary(texts: DataFrame, folder: str, model: bytes, run: str) -> str:
-    """Train on short documents, picked by the hash of their ids, and write the dictionary; returns its hash."""
+def _write_dictionary(short: DataFrame, n_short: int, folder: str, model: bytes, run: str) -> str:
+    """Train on about ``SAMPLE`` of the short documents, picked by their hashes, and write the dictionary; returns its hash."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(run, model)
@@ -72,10 +72,7 @@ def _write_dictionary(texts: DataFrame, folder: str, model: bytes, run: str) ->
             f.write(data)
         yield pa.RecordBatch.from_arrays([pa.array([name])], ["name"])
 
-    short = texts.where(F.length("text").between(1, SAMPLE_CHARS))
-    # One document in this many, so about SAMPLE in all.
-    each = max(1, short.count() // SAMPLE)
-    picked = short.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(each)) == 0)
+    picked = short.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, n_short // SAMPLE))) == 0)
     return picked.select("text").repartition(1).mapInArrow(train, "name string").first()[0]
 
 
@@ -109,7 +106,9 @@ def write_tokens(
     with open(tokenizer_file, "rb") as f:
         shared = spark.sparkContext.broadcast(f.read())
     run = uuid4().hex
-    name = _write_dictionary(texts, folder, shared.value, run)
+    is_short = F.length("text").between(1, SAMPLE_CHARS)
+    n_short, size = texts.agg(F.count_if(is_short), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    name = _write_dictionary(texts.where(is_short), n_short, folder, shared.value, run)
     end = b"" if end_id is None else struct.pack("<I", end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +135,6 @@ def write_tokens(
         if out:
             out.close()
 
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // TASK_BYTES))
     order = [F.col("doc_id"), F.xxhash64("text")]
     sorted_texts = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
