@@ -20,6 +20,7 @@ from ratecraft.operators.effects import SIX_KEYS, EffectModel, best_lambda, fit_
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.metrics import calibration, pearson
 from ratecraft.operators.ranking import first_rows
+from ratecraft.operators.saved_model import save_model
 from ratecraft.plans.common import SPLIT_CTE, dev, part, split
 from ratecraft.session import new_path, write_table
 
@@ -181,6 +182,11 @@ def validate_final_model(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(f.scored, new_path(spark, "scored-validation"))
 
 
+def save_final_model(spark: SparkSession, folder: str, path: str, lam: float = DEFAULT_LAM) -> None:
+    """Fit the six-effect model on dev at ``lam`` and save it at ``path``."""
+    save_model(spark, fit_effects(dev(split(spark, folder).table), SIX_KEYS, [lam]), path)
+
+
 def _rmse_of(scored: DataFrame) -> tuple[int, float]:
     row = scored.agg(
         F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse")
@@ -260,7 +266,7 @@ def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 _SIX = ["item_id", "user_id", "genres", "age", "item_id", "week"]
 
 
-def _fit_sql(p: str, train: str, lams: str, keys: list[str]) -> str:
+def fit_sql(p: str, train: str, lams: str, keys: list[str]) -> str:
     parts = [
         f""",
 {p}_mu AS (SELECT avg(rating) AS mu FROM {train}),
@@ -304,7 +310,7 @@ grid AS (SELECT CAST(range AS DOUBLE) * 0.25 AS lam FROM range(29))"""
 
 _TUNED_CTE = (
     _GRID
-    + _fit_sql("t", "train", "grid", _SIX)
+    + fit_sql("t", "train", "grid", _SIX)
     + _score_sql("t", "test", "grid", _SIX)
     + """,
 curve AS (
@@ -316,7 +322,7 @@ curve AS (
 best2 AS (SELECT lam, r2 AS rmse FROM curve ORDER BY round(r2, 12 - CAST(ceil(log10(r2)) AS INTEGER)), lam LIMIT 1),
 best6 AS (SELECT lam, r6 AS rmse FROM curve ORDER BY round(r6, 12 - CAST(ceil(log10(r6)) AS INTEGER)), lam LIMIT 1),
 final_lam AS (SELECT lam FROM best6)"""
-    + _fit_sql("f", "dev", "final_lam", _SIX)
+    + fit_sql("f", "dev", "final_lam", _SIX)
     + _score_sql("f", "validation", "final_lam", _SIX)
 )
 
@@ -391,7 +397,7 @@ def _effect_sql(position: int) -> str:
         SPLIT_CTE
         + """,
 lam55 AS (SELECT 5.5::DOUBLE AS lam)"""
-        + _fit_sql("e", "train", "lam55", _SIX[:position])
+        + fit_sql("e", "train", "lam55", _SIX[:position])
         + f""",
 n_of AS (SELECT {key}, count(*) AS n FROM train GROUP BY {key})
 SELECT b.{key}, n_of.n, b.b AS effect FROM e_b{position} b JOIN n_of ON b.{key} IS NOT DISTINCT FROM n_of.{key}"""
@@ -409,7 +415,7 @@ PREDICT_TEST_SQL = (
     SPLIT_CTE
     + """,
 lam55 AS (SELECT 5.5::DOUBLE AS lam)"""
-    + _fit_sql("e", "train", "lam55", _SIX)
+    + fit_sql("e", "train", "lam55", _SIX)
     + _score_sql("e", "test", "lam55", _SIX)
     + "\nSELECT user_id, item_id, ts, rating, p6 AS prediction FROM e_score"
 )
@@ -552,7 +558,7 @@ TOP_N_SUGGESTIONS_SQL = (
     SPLIT_CTE
     + """,
 lam55 AS (SELECT 5.5::DOUBLE AS lam)"""
-    + _fit_sql("s", "dev", "lam55", _SIX)
+    + fit_sql("s", "dev", "lam55", _SIX)
     + """,
 cand AS (SELECT DISTINCT item_id, genres, age FROM dev WHERE title IS NOT NULL),
 item_s AS (

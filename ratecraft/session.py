@@ -63,6 +63,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+class State:
+    """The state of an iterative job: every write replaces the table of the step before."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.path = spark, name, None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write the next state, which may be computed from the current one, and return it read back."""
+        before, self.path = self.path, new_path(self.spark, self.name)
+        table = write_table(df, self.path)
+        if before:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(before)
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+        return table
+
+
 def build_session(
     master: str = "local[*]",
     shuffle_partitions: int | None = None,

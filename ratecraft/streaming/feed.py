@@ -15,6 +15,8 @@ checkpoint keeps the processed files, the offsets and the aggregation state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,10 +79,11 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return last.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def _start(agg: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = agg.writeStream.outputMode("update").foreachBatch(epoch_sink(out)).option("checkpointLocation", checkpoint)
+def start_batches(rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that hands each micro-batch to ``write``, with its state on the executors' disks."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    spark = agg.sparkSession
+    spark = rows.sparkSession
     before = spark.conf.get(STORE_SETTING)
     spark.conf.set(STORE_SETTING, DISK_STORE)
     try:
@@ -97,7 +100,7 @@ def start_weekly_means(
     agg = events.groupBy(nearest_sunday("ts").alias("week")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
     )
-    return _start(agg, out, checkpoint, available_now)
+    return start_batches(agg, epoch_sink(out), "update", checkpoint, available_now)
 
 
 def weekly_means(spark: SparkSession, out: str) -> DataFrame:
@@ -117,7 +120,7 @@ def start_item_counts(
         F.count_if(~up).alias("deletes"),
         F.sum(F.when(up, F.col("rating"))).alias("total"),
     )
-    return _start(agg, out, checkpoint, available_now)
+    return start_batches(agg, epoch_sink(out), "update", checkpoint, available_now)
 
 
 def item_counts(spark: SparkSession, out: str) -> DataFrame:

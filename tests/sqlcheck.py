@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import duckdb
 
-TABLES = ["ratings", "catalogue", "rating_lines", "catalogue_lines", "rating_feed"]
+TABLES = ["ratings", "panel_ratings", "catalogue", "rating_lines", "catalogue_lines", "rating_feed"]
 
 
 def duck(folder: str):
