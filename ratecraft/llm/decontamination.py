@@ -79,18 +79,18 @@ def similar_items(windows: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _held_items(docs: DataFrame, benchmark: DataFrame, text_col: str) -> DataFrame:
-    """Windows of ``docs`` (told apart by ``row_key``) that are like an item: ``start_word``, ``w``, ``item_id``, ``similarity``."""
+def _held_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Windows of ``docs`` (``row_key`` and ``text``) that are like an item: ``start_word``, ``w``, ``item_id``, ``similarity``."""
     items = stash(benchmark.select("item_id", words(F.col("text")).alias("w")).where(F.size("w") >= WIDTH), "benchmark")
     places = items.select(F.size("w").alias("n_words"), F.posexplode(shingle_hashes("w")).alias("at", "item_shingle")).distinct()
 
-    texts = docs.select("row_key", words(F.col(text_col)).alias("w"))
+    texts = docs.select("row_key", words(F.col("text")).alias("w"))
     seen = texts.select("row_key", F.posexplode(shingle_hashes("w")).alias("place", "shingle"))
     start = F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start_word")
     found = seen.join(places, F.col("shingle") == F.col("item_shingle")).select("row_key", start, "n_words").distinct()
     found = stash(found, "places")
 
-    holding = rows.pick(docs.select("row_key", F.col(text_col).alias("text")), found, ["row_key"], keep=True)
+    holding = rows.pick(docs, found, ["row_key"], keep=True)
     cut = F.slice("words", F.col("start_word") + 1, F.col("n_words"))
     windows = found.join(holding.select("row_key", words(F.col("text")).alias("words")), "row_key").select(
         "row_key", "start_word", cut.alias("w")
@@ -111,7 +111,7 @@ def leaks(
     documents that are null or have fewer than five words match nothing;
     repeated rows give one row, and different texts without an id one each.
     """
-    found = _held_items(docs.withColumn("row_key", rows.row_key(id_col, text_col)), benchmark, text_col)
+    found = _held_items(docs.select(rows.row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text")), benchmark)
     best = F.max(F.struct("similarity", -F.col("start_word"), F.size("w").alias("n_words"))).alias("best")
     document = F.when(F.col("row_key.no_id"), F.col("row_key.text_hash")).alias("text_hash")
     return (
@@ -123,9 +123,10 @@ def leaks(
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    keyed = docs.withColumn("row_key", rows.row_key(id_col, text_col))
-    found = _held_items(keyed, benchmark, text_col).select("row_key")
-    return rows.pick(keyed, stash(found, "leaks"), ["row_key"], keep=False).select(*docs.columns)
+    key = rows.unused(docs, "row_key")
+    keyed = docs.withColumn(key, rows.row_key(id_col, text_col))
+    found = _held_items(keyed.select(F.col(key).alias("row_key"), F.col(text_col).alias("text")), benchmark)
+    return rows.pick(keyed, stash(found.select(F.col("row_key").alias(key)), "leaks"), [key], keep=False).select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,8 @@ LONGEST = 60
 
 def words_of(text: str) -> list[str]:
     """The text, cut at single blanks between words; the blanks are left out."""
-    return WORD_START.split(text) if BLANK_RUN.search(text) else text.split(" ")
+    plain = text[:1] != " " != text[-1:] and not BLANK_RUN.search(text)
+    return text.split(" ") if plain else WORD_START.split(text)
 
 
 def byte_level_alphabet() -> dict[int, str]:

@@ -135,9 +135,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each text: that with the smallest id."""
     groups = stash(exact_duplicates(docs, id_col, text_col).where("group_size > 1"), "copies")
-    keyed = docs.withColumns({"copy_id": F.col(id_col), "copy_sha": F.sha2(normalised(F.col(text_col)), 256)})
-    groups = groups.select(F.col("doc_id").alias("copy_id"), F.col("text_sha256").alias("copy_sha"), "kept")
-    on = ["copy_id", "copy_sha"]
+    on = [rows.unused(docs, "copy_id"), rows.unused(docs, "copy_sha")]
+    keyed = docs.withColumns(dict(zip(on, [F.col(id_col), F.sha2(normalised(F.col(text_col)), 256)])))
+    groups = groups.select(F.col("doc_id").alias(on[0]), F.col("text_sha256").alias(on[1]), "kept")
     alone = rows.pick(keyed, groups, on, keep=False)
     stay = rows.pick(keyed, groups.where("kept"), on, keep=True).dropDuplicates(on)
     return alone.unionByName(stay).select(*docs.columns)

@@ -144,8 +144,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     similarity of at least ``percent`` / 100.  Columns: ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest id reachable over links) and
     ``kept`` (true for that document).  Null texts and texts without words are
-    linked with nothing; rows that share an id are taken as one document; a
-    row without an id stays on its own.
+    linked with nothing; rows that share an id are taken as one document.  A row
+    without an id joins the group of a copy that has one, and is then not kept.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -189,9 +189,10 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_
     Rows are told apart by id and text, so texts without an id, or with the
     same one, stay or go each by itself.
     """
-    keyed = docs.withColumn("row_key", rows.row_key(id_col, text_col))
-    gone = near_duplicates(keyed, percent, "row_key", text_col).where("not kept").select(F.col("doc_id").alias("row_key"))
-    return rows.pick(keyed, stash(gone, "near-copies"), ["row_key"], keep=False).select(*docs.columns)
+    key = rows.unused(docs, "row_key")
+    keyed = docs.withColumn(key, rows.row_key(id_col, text_col))
+    gone = near_duplicates(keyed, percent, key, text_col).where("not kept").select(F.col("doc_id").alias(key))
+    return rows.pick(keyed, stash(gone, "near-copies"), [key], keep=False).select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

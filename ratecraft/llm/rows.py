@@ -20,6 +20,14 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def unused(table: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``table`` is called so."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """A key that two rows share only if both their ids and their texts are equal; it sorts by id, rows without one last."""
     return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))

@@ -65,15 +65,17 @@ def _write_dictionary(short: DataFrame, n_short: int, folder: str, model: bytes,
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(run, model)
         data = trained([encoder.of(t) for batch in batches for t in batch.column(0).to_pylist()])
-        name = hashlib.sha256(data).hexdigest()
-        store, path = FileSystem.from_uri(folder)
-        store.create_dir(path, recursive=True)
-        with store.open_output_stream(f"{path}/{name}.dictionary", compression=None) as f:
-            f.write(data)
-        yield pa.RecordBatch.from_arrays([pa.array([name])], ["name"])
+        yield pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["data"])
 
     picked = short.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, n_short // SAMPLE))) == 0)
-    return picked.select("text").repartition(1).mapInArrow(train, "name string").first()[0]
+    found = picked.select("text").repartition(1).mapInArrow(train, "data binary").first()
+    data = bytes(found.data) if found else b""
+    name = hashlib.sha256(data).hexdigest()
+    store, path = FileSystem.from_uri(folder)
+    store.create_dir(path, recursive=True)
+    with store.open_output_stream(f"{path}/{name}.dictionary", compression=None) as f:
+        f.write(data)
+    return name
 
 
 def _dictionary(folder: str, name: str) -> zstandard.ZstdCompressionDict:
