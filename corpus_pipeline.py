@@ -21,29 +21,42 @@ COPY_PERCENT = 80
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    weights = quality.train(docs, rows.read(spark, folder, "labels"))
-    keyed = docs.withColumn("row_key", rows.row_key("doc_id", "text"))
-    low = quality.quality_scores(keyed, weights, "row_key").where(F.col("score") < LEAST_QUALITY)
-    low = stash(low.select(F.col("doc_id").alias("row_key")), "low-quality")
-    return rows.pick(keyed, low, ["row_key"], keep=False).select(*docs.columns)
+    """Documents whose quality score, learned from the table ``labels``, is at least ``LEAST_QUALITY``.
+
+    Rows are told apart by id and text, so one without an id stays or goes by its own text.
+    """
+    key = rows.unused(docs, "row_key")
+    keyed = docs.withColumn(key, rows.row_key("doc_id", "text"))
+    scores = quality.quality_scores(keyed, quality.train(docs, rows.read(spark, folder, "labels")), key)
+    low = stash(scores.where(F.col("score") < LEAST_QUALITY).select(F.col("doc_id").alias(key)), "low-quality")
+    return rows.pick(keyed, low, [key], keep=False).select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each text, that with the smallest id.  Null and blank texts count as texts."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near copies, that with the smallest id.  Texts without words all stay."""
     return near_dedup.drop_near_duplicates(docs, COPY_PERCENT)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that hold no item of the table ``benchmark``.  Null texts hold none."""
     return decontamination.drop_leaks(docs, rows.read(spark, folder, "benchmark"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mix itself: each document as often as it is read, with the ``mix_epoch`` of each reading."""
-    counted = mixing.with_copies(docs, stash(mixing.mixing_cuts(docs), "cuts")).where("mix_copies > 0")
-    return counted.select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), "mix_copies")).alias("mix_epoch"))
+    """The mix itself: each document as often as it is read, with the ``mix_epoch`` of each reading.
+
+    A null source is a source of its own.  If ``docs`` has a column
+    ``mix_epoch``, that stays and the new one gets an underscore more.
+    """
+    whole = docs.select("doc_id", "source", F.struct(*docs.columns).alias("document"))
+    counted = mixing.with_copies(whole, stash(mixing.mixing_cuts(docs), "cuts")).where("mix_copies > 0")
+    epoch = F.explode(F.sequence(F.lit(1).cast("long"), "mix_copies")).alias(rows.unused(docs, "mix_epoch"))
+    return counted.select("document.*", epoch)
 
 
 STAGES = [
