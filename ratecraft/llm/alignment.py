@@ -35,7 +35,7 @@ from ratecraft.session import stash
 # Characters of text that are aligned at once; a longer text is aligned alone.
 CHARS_AT_ONCE = 1 << 20
 # Characters of all words that a worker remembers before it starts anew.
-REMEMBERED_CHARS = 4_000_000
+REMEMBERED_CHARS = 3_000_000
 # Links whose counts every task gets (24 bytes each); counts of rarer links are joined.
 FREQUENT = 1_000_000
 
@@ -96,7 +96,7 @@ class Aligner:
     """Both tokenizers, and the groups and links of the words seen so far."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        self.a = WordIds(byte_level, plain_specials=True, remembered=400_000)
+        self.a = WordIds(byte_level, plain_specials=True, remembered=300_000)
         alphabet = {c: b for b, c in byte_level_alphabet().items()}
         vocabulary = self.a.tokenizer.get_vocab()
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
