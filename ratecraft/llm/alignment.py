@@ -110,6 +110,9 @@ class Aligner:
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)
         ]
         self.sizes = [np.array([len(x) for x in t], np.int64) for t in (self.a_bytes, self.b_bytes)]
+        # Each id in writing, with each mark that can follow it.
+        self.most_ids = max(len(self.a_bytes), len(self.b_bytes))
+        self.marked = [f"{i}{c}" for c in ",|;" for i in range(self.most_ids)]
         self._forget()
 
     def _forget(self) -> None:
@@ -151,7 +154,7 @@ class Aligner:
         group, side, ids = group[order], side[order], np.concatenate([a, b])[order]
         # What follows a token: one of its side, one of the other side, or the next group.
         mark = np.where(np.diff(group, append=-1) != 0, 2, np.diff(side, append=0) != 0)
-        text = [f"{i}{',|;'[m]}" for i, m in zip(ids.tolist(), mark.tolist())]
+        text = list(map(self.marked.__getitem__, (ids + mark * self.most_ids).tolist()))
         tokens = _firsts(np.bincount(word[group], minlength=len(words))).tolist()
         self.written += ["".join(text[i:j]) for i, j in pairwise(tokens)]
 
