@@ -1,16 +1,21 @@
 """Benchmark items inside documents, found by SimHash over item-sized windows.
 
 A window can only resemble an item if it holds one of the item's five-word
-shingles, so windows as long as the item are cut where such a shingle lies, at
-the place that lines it up with the item.  Windows and items get a 64-bit
-SimHash of their words.  Split into RADIUS + 1 blocks, two fingerprints that
-differ in at most RADIUS bits agree in one block at least, so a join on blocks
-finds them all.  What is within the radius is then compared shingle by shingle,
-each weighing as many characters as it has.
+shingles, so windows as long as the item are cut where such shingles lie: one that
+lines up with the item, one that begins and one that ends with the shared words,
+for passages that lack the item's beginning or end.  Windows and items get a 64-bit
+SimHash of their words, split into BLOCKS blocks.  If two fingerprints differ in
+at most RADIUS bits, they differ in at most FLIPS bits of some block.  So each
+item is listed under its blocks with up to FLIPS bits flipped, and a join with
+the plain blocks of the windows cut to its length finds all within the radius.
+Those are then compared shingle by shingle, each weighing as many characters as
+it has.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +23,9 @@ from ratecraft.llm import rows
 from ratecraft.session import stash
 
 WIDTH = 5
-RADIUS = 11
+BLOCKS = 5
+FLIPS = 2
+RADIUS = BLOCKS * (FLIPS + 1) - 1
 SIMILARITY = 0.8
 
 
@@ -39,23 +46,25 @@ def simhash(hashes: str) -> Column:
     return F.expr(f"aggregate(sequence(0, 63), 0L, (found, b) -> found | if({most}, shiftleft(1L, b), 0L))")
 
 
-def blocks(fingerprint: str) -> Column:
-    """The fingerprint's bits in ``RADIUS`` + 1 blocks, each marked with its number."""
-    cuts = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
-    parts = [
-        f"(shiftrightunsigned({fingerprint}, {a}) & {(1 << (b - a)) - 1}L) + {k << 32}L"
-        for k, (a, b) in enumerate(zip(cuts, cuts[1:]))
-    ]
-    return F.expr(f"array({', '.join(parts)})")
+def blocks(fingerprint: str, flips: int = 0) -> Column:
+    """The fingerprint's ``BLOCKS`` blocks, each marked with its number, with every choice of up to ``flips`` bits flipped."""
+    cuts = [64 * k // BLOCKS for k in range(BLOCKS + 1)]
+    parts = []
+    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        block = F.shiftrightunsigned(fingerprint, a).bitwiseAND(F.lit((1 << (b - a)) - 1)) + F.lit(k << 32)
+        masks = [sum(1 << bit for bit in bits) for n in range(flips + 1) for bits in combinations(range(b - a), n)]
+        parts += [block.bitwiseXOR(F.lit(mask).cast("long")) for mask in masks]
+    return F.array(*parts)
 
 
 def fingerprinted(texts: DataFrame, key: str) -> DataFrame:
-    """``key`` and word array ``w`` with the SimHash ``print``, its ``blocks`` and the text's ``shingles``."""
+    """``key``, ``n_words`` and, of the word array ``w``, the SimHash ``print`` and the distinct ``shingles``."""
     shingles = F.transform(F.sequence(F.lit(1), F.size("w") - WIDTH + 1), lambda i: F.array_join(F.slice("w", i, WIDTH), " "))
-    hashed = texts.select(key, "w", F.transform("w", lambda x: F.xxhash64(x)).alias("hashes"))
-    return hashed.select(key, simhash("hashes").alias("print"), F.array_distinct(shingles).alias("shingles")).withColumn(
-        "blocks", blocks("print")
-    )
+    hashed = texts.select(key, "n_words", "w", F.transform("w", lambda x: F.xxhash64(x)).alias("each"))
+    # A word counts once for each shingle that holds it, so words at the ends, which a cut passage lacks, count less.
+    in_shingles = F.flatten(F.array(*[F.slice("each", k + 1, F.size("each") - WIDTH + 1) for k in range(WIDTH)]))
+    hashed = hashed.select(key, "n_words", "w", in_shingles.alias("hashes"))
+    return hashed.select(key, "n_words", simhash("hashes").alias("print"), F.array_distinct(shingles).alias("shingles"))
 
 
 def weight(shingles: Column) -> Column:
@@ -63,13 +72,17 @@ def weight(shingles: Column) -> Column:
 
 
 def similar_items(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """``window``, ``item_id`` and ``similarity`` of windows and items (``w``: their words) that are alike."""
+    """``window``, ``item_id`` and ``similarity`` of windows and items that are alike.
+
+    Both have their words in ``w`` and the item's length in ``n_words``; only
+    windows cut for an item's length are compared with it.
+    """
     x = stash(fingerprinted(windows, "window"), "windows")
     y = stash(fingerprinted(items, "item_id"), "items")
-    left = x.select("window", "print", F.explode("blocks").alias("block"))
-    right = y.select("item_id", F.col("print").alias("item_print"), F.explode("blocks").alias("item_block"))
+    left = x.select("window", "n_words", "print", F.explode(blocks("print")).alias("block"))
+    right = y.select("item_id", "n_words", F.col("print").alias("item_print"), F.explode(blocks("print", FLIPS)).alias("block"))
     within = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    near = left.join(right, (F.col("block") == F.col("item_block")) & within).select("window", "item_id").distinct()
+    near = left.join(right, ["n_words", "block"]).where(within).select("window", "item_id").distinct()
     both = near.join(x.select("window", "shingles"), "window").join(
         y.select("item_id", F.col("shingles").alias("item_shingles")), "item_id"
     )
@@ -81,22 +94,28 @@ def similar_items(windows: DataFrame, items: DataFrame) -> DataFrame:
 
 def _held_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Windows of ``docs`` (``row_key`` and ``text``) that are like an item: ``start_word``, ``w``, ``item_id``, ``similarity``."""
-    items = stash(benchmark.select("item_id", words(F.col("text")).alias("w")).where(F.size("w") >= WIDTH), "benchmark")
-    places = items.select(F.size("w").alias("n_words"), F.posexplode(shingle_hashes("w")).alias("at", "item_shingle")).distinct()
+    items = benchmark.select("item_id", words(F.col("text")).alias("w")).where(F.size("w") >= WIDTH)
+    items = stash(items.withColumn("n_words", F.size("w")), "benchmark")
+    places = items.select("n_words", F.posexplode(shingle_hashes("w")).alias("at", "item_shingle")).distinct()
 
     texts = docs.select("row_key", words(F.col("text")).alias("w"))
     seen = texts.select("row_key", F.posexplode(shingle_hashes("w")).alias("place", "shingle"))
-    start = F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start_word")
-    found = seen.join(places, F.col("shingle") == F.col("item_shingle")).select("row_key", start, "n_words").distinct()
-    found = stash(found, "places")
+    aligned = F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("aligned")
+    shared = seen.join(places, F.col("shingle") == F.col("item_shingle")).groupBy("row_key", "n_words", aligned).agg(
+        F.min("place").alias("first"), F.max("place").alias("last")
+    )
+    to_last = F.greatest(F.col("last") + WIDTH - F.col("n_words"), F.lit(0))
+    starts = F.explode(F.array_distinct(F.array("aligned", "first", to_last))).alias("start_word")
+    found = stash(shared.select("row_key", "n_words", starts).distinct(), "places")
 
     holding = rows.pick(docs, found, ["row_key"], keep=True)
     cut = F.slice("words", F.col("start_word") + 1, F.col("n_words"))
     windows = found.join(holding.select("row_key", words(F.col("text")).alias("words")), "row_key").select(
-        "row_key", "start_word", cut.alias("w")
+        "row_key", "start_word", "n_words", cut.alias("w")
     )
-    windows = stash(windows.where(F.size("w") >= WIDTH).withColumn("window", F.sha2(F.array_join("w", " "), 256)), "cuts")
-    alike = similar_items(windows.select("window", "w").dropDuplicates(["window"]), items)
+    window = F.sha2(F.concat_ws(" ", "n_words", "w"), 256)
+    windows = stash(windows.where(F.size("w") >= WIDTH).withColumn("window", window), "cuts")
+    alike = similar_items(windows.select("window", "n_words", "w").dropDuplicates(["window"]), items)
     return windows.join(alike, "window")
 
 

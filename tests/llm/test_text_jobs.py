@@ -163,7 +163,53 @@ def test_blocks_find_every_fingerprint_within_the_radius(spark):
             y ^= 1 << bit
         rows.append(tuple(int(np.uint64(v).astype(np.int64)) for v in (x, y)))
     df = spark.createDataFrame(rows, "x long, y long")
-    assert df.where(F.arrays_overlap(decontamination.blocks("x"), decontamination.blocks("y"))).count() == 200
+    flipped = decontamination.blocks("y", decontamination.FLIPS)
+    assert df.where(F.arrays_overlap(decontamination.blocks("x"), flipped)).count() == 200
+
+
+def test_blocks_bring_few_unrelated_fingerprints_together(spark):
+    rng = random.Random(3)
+    prints = [(rng.getrandbits(64) - (1 << 63), rng.randint(10, 60)) for _ in range(600)]
+    df = spark.createDataFrame(prints, "print long, n_words int")
+    flipped = F.explode(decontamination.blocks("print", decontamination.FLIPS)).alias("block")
+    left = df.limit(300).select(F.col("print").alias("x"), "n_words", F.explode(decontamination.blocks("print")).alias("block"))
+    met = left.join(df.select("print", "n_words", flipped), ["n_words", "block"]).where("x != print")
+    assert met.select("x", "print").distinct().count() < 0.01 * 300 * 600
+
+
+def shingles_of(words):
+    return {" ".join(words[i : i + 5]) for i in range(len(words) - 4)}
+
+
+def most_similar_window(text, item):
+    """The highest weighted similarity of an item and any window of its length."""
+    wanted = shingles_of(item)
+    if not wanted & shingles_of(text):
+        return 0
+    windows = [shingles_of(text[s : s + len(item)]) for s in range(len(text) - 4)]
+    return max(sum(map(len, w & wanted)) / sum(map(len, w | wanted)) for w in windows)
+
+
+def test_leaks_agree_with_all_windows_against_all_items(spark):
+    rng = random.Random(4)
+    items = [prose(rng, rng.randint(12, 60)).split() for _ in range(40)]
+    texts = []
+    for n in range(600):
+        passage = list(items[n % 40])
+        spoilt = rng.randint(0, max(len(passage) // 8, 1))
+        if n % 3 == 0:
+            passage = passage[spoilt:]
+        elif n % 3 == 1:
+            passage = passage[: len(passage) - spoilt]
+        else:
+            passage[rng.randrange(len(passage))] = "changed"
+        texts.append(prose(rng, rng.randint(0, 30)).split() + passage + prose(rng, rng.randint(0, 30)).split())
+    wanted = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if most_similar_window(t, item) >= 0.8}
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, bench).collect()}
+    assert found <= wanted and len(wanted) > 300
+    assert len(found) >= 0.99 * len(wanted)
 
 
 def test_token_counts_match_the_library(spark):
