@@ -100,4 +100,4 @@ def new_rating_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """Valid parsed ratings not yet in ``stored``: exact repeats once, so a rerun adds nothing."""
     cols = ["user_id", "item_id", "rating", "ts"]
     fresh = parsed.filter("valid").select(*cols).dropDuplicates(cols)
-    return fresh.join(stored.select(*cols).dropDuplicates(cols), cols, "left_anti")
+    return fresh.join(stored.select(*cols), cols, "left_anti")

@@ -11,6 +11,7 @@ from ratecraft.plans.common import valid
 from ratecraft.plans.store import current_ratings, stored_or_empty, update_ratings
 from ratecraft.session import new_path, stash, write_table
 from ratecraft.sources import tables
+from ratecraft.sources.text import read_numbered_lines
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 
@@ -20,15 +21,21 @@ def append_ratings(spark: SparkSession, parsed: DataFrame, path: str) -> None:
     new_rating_rows(parsed, stored_or_empty(spark, path, parsed.select(*RATING_COLUMNS))).write.mode("append").parquet(path)
 
 
-def ingest_rating_lines(spark: SparkSession, folder: str, ratings_path: str | None = None) -> DataFrame:
+def ingest_rating_lines(
+    spark: SparkSession, folder: str, ratings_path: str | None = None, rating_files: str | None = None
+) -> DataFrame:
     """Every rating line parsed and flagged; invalid lines quarantined, valid ones appended.
 
+    The lines come from the text files below ``rating_files``, or else from the
+    table ``rating_lines`` in ``folder``.
+
     Valid ratings that the table at ``ratings_path`` lacks are appended to it,
     so a rerun adds nothing; without a path a new table is begun under the
     shared folder, where the quarantine (file, line_no, line) also goes.
     """
     root = new_path(spark, "ingest-ratings")
-    parsed = parse_rating_lines(tables.rating_lines(spark, folder), carried=("file", "line_no", "line"))
+    lines = read_numbered_lines(spark, rating_files) if rating_files else tables.rating_lines(spark, folder)
+    parsed = parse_rating_lines(lines, carried=("file", "line_no", "line"))
     out = write_table(parsed, f"{root}/parsed")
     write_table(out.filter(~F.col("valid")).select("file", "line_no", "line"), f"{root}/quarantine")
     append_ratings(spark, out, ratings_path or f"{root}/ratings")

@@ -7,11 +7,12 @@ form (``4`` and ``4.5``); readers take an explicit schema, never inferring.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratecraft.functions.columns import shortest_decimal
+from ratecraft.session import stash
 
 RATINGS_TEXT_SCHEMA = T.StructType(
     [
@@ -54,21 +55,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of all text files below ``path`` as ``(file, line_no, line)``.
+    """Lines of all text files below ``path`` as ``(file, line_no, line)``, numbered from 1.
 
-    Each file is read whole and split at line feeds, which gives 1-based line
-    numbers; a final empty piece after the last line feed is not a line.  For
-    small files only, such as catalogue updates.
+    Lines end at line feeds; nothing after the last one is no line.  Large
+    files are read in blocks by several tasks.  What they read is written once,
+    as the blocks of a second scan may be dealt out differently.
     """
-    reader = spark.read.schema(LINES_SCHEMA).option("wholetext", "true").option("recursiveFileLookup", "true")
-    return lines_of_files(reader.text(path).select(F.col("_metadata.file_path").alias("file"), "value"))
+    reader = spark.read.schema(LINES_SCHEMA).option("lineSep", "\n").option("recursiveFileLookup", "true")
+    lines = lines_in_blocks(reader.text(path), F.col("_metadata.file_path"))
+    return number_lines(stash(lines.withColumn("position", F.monotonically_increasing_id()), "lines"))
 
 
-def lines_of_files(files: DataFrame, file_col: str = "file", text_col: str = "value") -> DataFrame:
-    """Split whole-file texts into ``(file, line_no, line)``."""
-    pieces = F.split(F.col(text_col), "\n", -1)
-    exploded = files.select(file_col, F.posexplode(pieces).alias("pos", "line"), F.size(pieces).alias("_n"))
-    last_empty = (F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return exploded.filter(~last_empty).select(
-        F.col(file_col).alias("file"), (F.col("pos") + 1).cast("long").alias("line_no"), "line"
-    )
+def lines_in_blocks(text: DataFrame, file: Column) -> DataFrame:
+    """``(file, block, line)`` of a text scan, ``block`` being where the part of the file begins that a task read."""
+    return text.select(file.alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+
+
+def number_lines(placed: DataFrame) -> DataFrame:
+    """``(file, line_no, line)`` of ``(file, block, position, line)``, from the line counts of each file's earlier blocks.
+
+    Positions rise by one from line to line of a block, and must not change between scans of ``placed``.
+    """
+    blocks = placed.groupBy("file", "block").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    shifts = blocks.select("file", "block", (before - F.col("first") + 1).alias("shift"))
+    return placed.join(shifts, ["file", "block"]).select("file", (F.col("position") + F.col("shift")).alias("line_no"), "line")

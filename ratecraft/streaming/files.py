@@ -1,7 +1,7 @@
 """Structured Streaming ingest of rating files as they land in a folder.
 
-Each file is read whole (one micro-batch per file) and split into numbered
-lines, parsed with the same rules as the batch ingest.  Per micro-batch the
+Each file is a micro-batch of its own, read in blocks by several tasks if it is
+large.  Its lines are numbered and parsed with the same rules as the batch ingest.  Per micro-batch the
 job writes the batch's quarantined lines and its valid ratings aggregated to
 (user, item, rating, ts) with a line count and the smallest file name, each
 into an epoch-keyed folder, so a replayed batch overwrites rather than
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ratecraft.operators.lines import parse_rating_lines
-from ratecraft.sources.text import lines_of_files
+from ratecraft.sources.text import lines_in_blocks, number_lines
 
 RATING_KEY = ["user_id", "item_id", "rating", "ts"]
 
@@ -27,19 +27,15 @@ LANDING_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructF
 
 
 def file_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Whole files under ``landing`` (folders ``file=<name>``), one file per micro-batch."""
-    return (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("wholetext", "true")
-        .option("maxFilesPerTrigger", 1)
-        .text(landing)
-    )
+    """Lines of the files under ``landing`` (folders ``file=<name>``), one file per micro-batch."""
+    reader = spark.readStream.schema(LANDING_SCHEMA).option("lineSep", "\n").option("maxFilesPerTrigger", 1)
+    return lines_in_blocks(reader.text(landing), F.col("file"))
 
 
 def _sink(out: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        parsed = parse_rating_lines(lines_of_files(batch))
-        parsed = parsed.persist()
+        placed = batch.withColumn("position", F.monotonically_increasing_id()).persist()
+        parsed = parse_rating_lines(number_lines(placed)).persist()
         parsed.filter(~F.col("valid")).select("file", "line_no").write.mode("overwrite").parquet(
             f"{out}/quarantine/epoch={epoch_id}"
         )
@@ -48,6 +44,7 @@ def _sink(out: str):
         )
         good.write.mode("overwrite").parquet(f"{out}/ratings/epoch={epoch_id}")
         parsed.unpersist()
+        placed.unpersist()
 
     return write
 
