@@ -1,15 +1,17 @@
 """URL filters: host rules first, then a weighted vocabulary.
 
 The longest rule that fits a URL's host and path decides.  Other URLs are
-searched for all terms of a vocabulary at once with an Aho-Corasick automaton.
-A term counts where no letter or digit touches it.  One strict term blocks the
-URL, and so do several different soft ones.
+searched for all terms of a vocabulary at once with an Aho-Corasick automaton,
+after their percent signs are decoded.  A term counts where no letter or digit
+touches it.  One strict term blocks the URL, and so do several different soft
+ones.  The terms below are a start; ``read_terms`` loads a vocabulary from files.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
@@ -23,6 +25,8 @@ STRICT = ["porn", "xxx", "hentai", "camgirls", "casino", "sportsbook", "warez",
 # Terms that do so only together.
 SOFT = ["adult", "sex", "nude", "escort", "dating", "bet", "poker", "slots", "bonus", "crack", "serial", "free", "download", "pills"]
 SOFT_LEAST = 2
+# A vocabulary goes to every task, so it must stay small: about 100 MB at this many terms.
+MOST_TERMS = 1_000_000
 # Hosts with paths, and what becomes of the URLs below them.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
@@ -36,7 +40,7 @@ def rule_for(by_host: dict[str, list[str]], host: str, path: str) -> str | None:
 
 
 def blocked(automaton: ahocorasick.Automaton, url: str, soft_least: int) -> bool:
-    url, soft = url.lower(), set()
+    url, soft = unquote(url).lower(), set()
     for end, (term, strict) in automaton.iter(url):
         before, after = url[end - len(term) : end - len(term) + 1] if end >= len(term) else "", url[end + 1 : end + 2]
         if before.isalnum() or after.isalnum():
@@ -47,6 +51,22 @@ def blocked(automaton: ahocorasick.Automaton, url: str, soft_least: int) -> bool
     return False
 
 
+def read_terms(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """Strict and soft terms from the text files at ``path``, with one term a line and a ``!`` before strict ones.
+
+    Case and blanks around a term don't matter; empty lines and repeats are
+    skipped, and a term that is listed both ways is strict.  More than
+    ``MOST_TERMS`` terms are an error.
+    """
+    line = F.lower(F.trim("value"))
+    term = F.trim(F.regexp_replace(line, "^!", "")).alias("term")
+    terms = spark.read.text(path).select(term, line.startswith("!").alias("strict")).where("term != ''")
+    found = terms.groupBy("term").agg(F.max("strict").alias("strict")).limit(MOST_TERMS + 1).collect()
+    if len(found) > MOST_TERMS:
+        raise ValueError(f"more than {MOST_TERMS} terms in {path}")
+    return [r.term for r in found if r.strict], [r.term for r in found if not r.strict]
+
+
 def judge_urls(
     pages: DataFrame,
     rules: dict[str, str] = RULES,

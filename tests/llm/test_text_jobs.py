@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+from urllib.parse import quote
 
 import numpy as np
 import pytest
@@ -355,3 +356,27 @@ def test_odd_and_empty_tables(spark):
         assert quality.quality_scores(docs, weights).where("score = 0.5").count() == n
         assert mixing.with_copies(docs, mixing.mixing_cuts(docs)).count() == n
         assert secrets.find_secrets(docs, secrets.BASE_RULES).where("size(spans) = 0").count() == n
+
+
+def test_large_url_vocabulary_agrees_with_a_plain_search(spark, tmp_path):
+    """All terms and URLs are made up."""
+    rng = random.Random(9)
+    letters = "abcdeé"
+    terms = sorted({"".join(rng.choice(letters) for _ in range(rng.randint(3, 7))) for _ in range(6000)})
+    strict = set(terms[::40])
+    lines = [f"! {t.upper()}" if t in strict else f" {t}" for t in terms] + ["", terms[0]]
+    (tmp_path / "terms.txt").write_text("\n".join(lines), encoding="utf-8")
+    read_strict, read_soft = url_filter.read_terms(spark, str(tmp_path))
+    assert set(read_strict) == strict and sorted(read_strict + read_soft) == terms
+
+    urls, wanted = [], []
+    for _ in range(800):
+        words = ["".join(rng.choice(letters) for _ in range(rng.randint(2, 9))) for _ in range(rng.randint(1, 4))]
+        words += rng.sample(terms, rng.randint(0, 2))
+        urls.append("http://a.net/" + rng.choice(["%20", "-", "/", "%2F"]).join(quote(w) for w in words))
+        soft = set(words) & set(terms)
+        wanted.append("block" if soft & strict or len(soft) >= 2 else "allow")
+    assert 100 < wanted.count("block") < 700
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(df, strict=read_strict, soft=read_soft).collect()}
+    assert [found[i] for i in range(len(urls))] == wanted
