@@ -1,11 +1,14 @@
 """Weekly summaries and error intervals as whole jobs on the test tables."""
 
+import random
+
 import pytest
 
+from ratecraft.operators.metrics import order_accuracy
 from ratecraft.plans import activity, evaluation, modelling
 from ratecraft.plans.common import ENRICHED_CTE
 
-from sqlcheck import duck
+from sqlcheck import assert_same_rows, duck
 
 # Exact counts for the same weeks and spans.
 SPANS_SQL = ENRICHED_CTE + """
@@ -32,3 +35,19 @@ def test_error_intervals_are_those_of_the_leaderboard_models(spark, small):
     for r in found:
         assert (r.rmse_a, r.rmse_b) == pytest.approx((board[r.a], board[r.b]), rel=1e-9)
         assert r.lo <= r.rmse_a - r.rmse_b <= r.hi
+
+
+def test_order_accuracy_counts_every_pair(spark):
+    rng = random.Random(3)
+    rows = [(rng.randint(1, 6) / 2, rng.choice([0.5, 1.25, 3.0, 3.0001, rng.uniform(-1, 6)])) for _ in range(300)]
+    found = {r.level: r for r in order_accuracy(spark.createDataFrame(rows, "rating double, prediction double"), [0.5, 1.5, 4.5]).collect()}
+    for level, r in found.items():
+        above, below = [p for v, p in rows if v > level], [p for v, p in rows if v <= level]
+        right = sum((a > b) + (a == b) / 2 for a in above for b in below)
+        assert (r.above, r.below) == (len(above), len(below))
+        assert r.auc == (pytest.approx(right / len(above) / len(below)) if above and below else None)
+    assert len(found) == 3 and found[4.5].auc is None
+
+
+def test_liking_accuracy_matches_sums_of_ranks(spark, small):
+    assert_same_rows(evaluation.liking_accuracy(spark, small).collect(), duck(small).execute(evaluation.LIKING_ACCURACY_SQL).fetchall())
