@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from ratecraft.operators.split import mark_candidates
 from ratecraft.plans import common
+from ratecraft.session import shared_dir
 
 
 def test_split_properties(spark, small):
@@ -34,3 +37,18 @@ def test_candidate_quota_per_stratum(spark, small):
     marked = mark_candidates(e, 7, p=0.25)
     per = marked.groupBy("rating").agg(F.count(F.lit(1)).alias("n"), F.count_if("candidate").alias("c")).collect()
     assert sum(r["c"] for r in per) >= 0.25 * sum(r["n"] for r in per)
+
+
+def test_split_writes_the_ratings_only_twice(spark, small):
+    shared = Path(shared_dir(spark))
+    before = set(shared.glob("*/*"))
+    n = common.split(spark, small).table.count()
+    written = set(shared.glob("*/*")) - before
+    assert {f.parent.name for f in written} == {"ratecraft"}
+    assert sum(spark.read.parquet(str(f)).count() > n / 2 for f in written) == 2
+
+
+def test_equal_rows_at_the_cut_off_fill_the_quota_exactly(spark):
+    rows = spark.range(40).selectExpr("1L AS user_id", "id % 2 AS item_id", "5L AS ts", "3.0D AS rating")
+    marked = mark_candidates(rows, 1, p=0.25)
+    assert marked.count() == 40 and marked.filter("candidate").count() == 10
