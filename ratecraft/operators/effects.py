@@ -20,6 +20,10 @@ of on rating rows.  A pass over the rating rows is needed only for a key that
 is not an item attribute (user, week) and once after it to refresh the
 per-item residuals; the six-effect model item, user, genres, age, item, week
 therefore takes four passes over the training rows.
+
+A key with very many values (usually the user) has few rows of each value in a
+task, so sums made there would be as many as the rows, with a slot per lambda.
+The narrow rows are then brought together by key before they get any slots.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ from ratecraft.session import materialize
 # (the popularity-rate effect) and rating week.
 SIX_KEYS = ["item_id", "user_id", "genres", "age", "item_id", "week"]
 ITEM_ATTRIBUTES = ("genres", "age")
+# From so many values on, rows are brought together by key before their residuals are summed.
+MANY_VALUES = 50_000
 
 
 def _zeros(size: int) -> Column:
@@ -169,7 +175,9 @@ def fit_effects(
     attrs = [a for a in item_attributes if a in keys]
     needed = [rating, *sorted({*keys, item_key} if item_level & set(keys) else set(keys))]
     base = rows.select(*needed)
-    mu = base.agg(F.avg(rating)).first()[0]
+    row_keys = sorted(set(keys) - item_level)
+    mu, *values = base.agg(F.avg(rating), *[F.approx_count_distinct(k) for k in row_keys]).first()
+    many_values = {k for k, n in zip(row_keys, values) if n >= MANY_VALUES}
     model = EffectModel(float(mu), [float(v) for v in lams], rating=rating)
 
     item_tbl: DataFrame | None = None  # item_key, attrs, n, res, off
@@ -177,9 +185,9 @@ def fit_effects(
     item_fresh = False
     row_steps: list[EffectStep] = []
 
-    def row_residuals(with_items: bool) -> DataFrame:
+    def row_residuals(with_items: bool, together: str | None = None) -> DataFrame:
         """Rating rows with ``_res`` = rating - mu - effects fitted so far."""
-        r = base
+        r = base.repartition(together) if together else base
         total = _zeros(size)
         tables = [(s.key, s.table.select(s.key, F.col("eff").alias(f"_r{i}")), s.rows) for i, s in enumerate(row_steps)]
         if with_items and item_tbl is not None:
@@ -225,7 +233,7 @@ def fit_effects(
             )
             item_tbl = materialize(upd.drop("_e"))
         else:
-            r = row_residuals(with_items=True)
+            r = row_residuals(with_items=True, together=key if key in many_values else None)
             eff = r.groupBy(key).agg(F.count(F.lit(1)).alias("n"), _array_sums("_res", size).alias("_sums"))
             eff = materialize(eff.select(key, "n", _shrink("_sums", "n", step_lam).alias("eff")))
             fitted = EffectStep(key, eff, eff.count())

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ratecraft.operators import effects as fitting
 from ratecraft.operators.effects import SIX_KEYS, best_lambda, fit_effects
 from ratecraft.operators.metrics import calibration, pearson
 
@@ -142,3 +143,15 @@ def test_shuffle_join_path_gives_same_effects(spark, fitted, monkeypatch):
         assert effects(again, 2, i) == pytest.approx(effects(fitted, 2, i))
     n, curves = again.rmse(frame(spark, TEST), [2])
     assert curves[2] == pytest.approx([0.586302, 0.396746, 0.564787], abs=1e-6)
+
+
+@pytest.mark.parametrize("from_values", [1, 10**9])
+def test_keys_with_many_values_get_the_same_effects(spark, monkeypatch, from_values):
+    rows = spark.range(600).selectExpr("id % 97 AS user_id", "id % 7 AS item_id", "(id * 13 % 10 + 1) / 2D AS rating").repartition(6)
+    monkeypatch.setattr(fitting, "MANY_VALUES", from_values)
+    pdf = rows.toPandas()
+    pdf["left"] = pdf["rating"] - pdf["rating"].mean()
+    pdf["left"] -= pdf.groupby("item_id")["left"].transform(lambda r: r.sum() / (len(r) + 2))
+    want = pdf.groupby("user_id")["left"].agg(lambda r: r.sum() / (len(r) + 2))
+    got = fit_effects(rows, ["item_id", "user_id"], [2.0]).effect_table(2).toPandas().set_index("user_id")["effect"]
+    assert len(got) == 97 and abs(got - want).max() < 1e-12
