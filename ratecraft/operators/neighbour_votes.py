@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.operators.effects import EffectModel
-from ratecraft.operators.neighbours import one_rating_per_pair, pair_sums
+from ratecraft.operators.neighbours import one_rating_per_pair, reduced_pair_sums
 from ratecraft.session import stash
 
 
@@ -21,9 +21,12 @@ def item_similarities(resid: DataFrame, min_common: int) -> DataFrame:
     ``resid`` has ``user_id``, ``item_id`` and ``e``, one row per user and item.
     """
     sizes = resid.agg(F.approx_count_distinct("item_id").alias("items"), F.approx_count_distinct("user_id").alias("users")).first()
-    sums = pair_sums(resid, max(1, sizes.items), max(1, sizes.users))
     sim = F.col("see") / F.sqrt(F.col("saa") * F.col("sbb"))
-    return sums.where((F.col("common") >= min_common) & (F.col("see") > 0)).select("item_a", "item_b", sim.alias("sim"))
+
+    def similar(sums: DataFrame) -> DataFrame:
+        return sums.where((F.col("common") >= min_common) & (F.col("see") > 0)).select("item_a", "item_b", sim.alias("sim"))
+
+    return reduced_pair_sums(resid, max(1, sizes.items), max(1, sizes.users), similar)
 
 
 def neighbour_votes(
