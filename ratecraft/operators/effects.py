@@ -24,6 +24,9 @@ therefore takes four passes over the training rows.
 A key with very many values (usually the user) has few rows of each value in a
 task, so sums made there would be as many as the rows, with a slot per lambda.
 The narrow rows are then brought together by key before they get any slots.
+
+Slots whose penalties have been equal in all steps so far have equal effects, so
+passes over the rating rows compute them once.
 """
 
 from __future__ import annotations
@@ -62,6 +65,18 @@ def _row_bytes(size: int) -> int:
     return 48 + 8 * size
 
 
+def _shared(per_step: list[list[float]], steps: int) -> tuple[list[int], list[int]]:
+    """The first slot of each group of slots with equal penalties in the first ``steps`` steps, and each slot's group."""
+    seen: dict[tuple[float, ...], int] = {}
+    groups = [seen.setdefault(lams, len(seen)) for lams in zip(*per_step[:steps])] if steps else [0] * len(per_step[0])
+    return [groups.index(g) for g in range(max(groups) + 1)], groups
+
+
+def _pick(values: Column, places: list[int], size: int) -> Column:
+    """The elements of an array of ``size`` at ``places``."""
+    return values if places == list(range(size)) else F.array(*[values[i] for i in places])
+
+
 def _shrink(sums: str, n: str, lams: list[float]) -> Column:
     lam_arr = F.array(*[F.lit(float(v)) for v in lams])
     return F.zip_with(F.col(sums), lam_arr, lambda s, lam: s / (F.col(n).cast("double") + lam))
@@ -183,19 +198,23 @@ def fit_effects(
     item_tbl: DataFrame | None = None  # item_key, attrs, n, res, off
     item_rows = 0
     item_fresh = False
-    row_steps: list[EffectStep] = []
+    row_steps: list[tuple[int, EffectStep]] = []  # with the number of steps up to each
 
-    def row_residuals(with_items: bool, together: str | None = None) -> DataFrame:
-        """Rating rows with ``_res`` = rating - mu - effects fitted so far."""
+    def row_residuals(slots: list[int], with_items: bool, together: str | None = None) -> DataFrame:
+        """Rating rows with ``_res`` = rating - mu - effects fitted so far, for some slots."""
         r = base.repartition(together) if together else base
-        total = _zeros(size)
-        tables = [(s.key, s.table.select(s.key, F.col("eff").alias(f"_r{i}")), s.rows) for i, s in enumerate(row_steps)]
+        total = _zeros(len(slots))
+        tables = []
+        for i, (steps, s) in enumerate(row_steps):
+            own, groups = _shared(per_step, steps)
+            tables.append((s.key, s.table.select(s.key, _pick(F.col("eff"), own, size).alias(f"_r{i}")), s.rows, len(own), [groups[k] for k in slots]))
         if with_items and item_tbl is not None:
-            tables.append((item_key, item_tbl.select(item_key, F.col("off").alias("_ri")), item_rows))
+            off = item_tbl.select(item_key, _pick(F.col("off"), slots, size).alias("_ri"))
+            tables.append((item_key, off, item_rows, len(slots), list(range(len(slots)))))
         tables.sort(key=lambda t: -t[2])
-        for key, t, n in tables:
-            r = lookup(r, t, [key], table_rows=n, row_bytes=_row_bytes(size))
-            total = _add(total, F.coalesce(F.col(t.columns[1]), _zeros(size)))
+        for key, t, n, width, places in tables:
+            r = lookup(r, t, [key], table_rows=n, row_bytes=_row_bytes(width))
+            total = _add(total, _pick(F.coalesce(F.col(t.columns[1]), _zeros(width)), places, width))
         return r.withColumn("_res", F.transform(total, lambda e: F.col(rating) - F.lit(mu) - e))
 
     for step, key in enumerate(keys):
@@ -209,9 +228,11 @@ def fit_effects(
                         *group, "n", F.array_repeat(F.col("_s") - F.col("n") * F.lit(mu), size).alias("res")
                     )
                 else:
-                    fresh = row_residuals(with_items=False).groupBy(*group).agg(
-                        F.count(F.lit(1)).alias("n"), _array_sums("_res", size).alias("res")
+                    slots, groups = _shared(per_step, row_steps[-1][0])
+                    fresh = row_residuals(slots, with_items=False).groupBy(*group).agg(
+                        F.count(F.lit(1)).alias("n"), _array_sums("_res", len(slots)).alias("res")
                     )
+                    fresh = fresh.withColumn("res", _pick(F.col("res"), groups, len(slots)))
                 if item_tbl is None:
                     fresh = fresh.withColumn("off", _zeros(size))
                 else:
@@ -233,12 +254,14 @@ def fit_effects(
             )
             item_tbl = materialize(upd.drop("_e"))
         else:
-            r = row_residuals(with_items=True, together=key if key in many_values else None)
-            eff = r.groupBy(key).agg(F.count(F.lit(1)).alias("n"), _array_sums("_res", size).alias("_sums"))
+            slots, groups = _shared(per_step, step)
+            r = row_residuals(slots, with_items=True, together=key if key in many_values else None)
+            eff = r.groupBy(key).agg(F.count(F.lit(1)).alias("n"), _array_sums("_res", len(slots)).alias("_sums"))
+            eff = eff.withColumn("_sums", _pick(F.col("_sums"), groups, len(slots)))
             eff = materialize(eff.select(key, "n", _shrink("_sums", "n", step_lam).alias("eff")))
             fitted = EffectStep(key, eff, eff.count())
             model.steps.append(fitted)
-            row_steps.append(fitted)
+            row_steps.append((step + 1, fitted))
             item_fresh = False
     return model
 

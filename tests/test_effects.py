@@ -155,3 +155,20 @@ def test_keys_with_many_values_get_the_same_effects(spark, monkeypatch, from_val
     want = pdf.groupby("user_id")["left"].agg(lambda r: r.sum() / (len(r) + 2))
     got = fit_effects(rows, ["item_id", "user_id"], [2.0]).effect_table(2).toPandas().set_index("user_id")["effect"]
     assert len(got) == 97 and abs(got - want).max() < 1e-12
+
+
+def test_slots_with_equal_penalties_so_far_are_summed_once(spark, monkeypatch):
+    rows = [(u, i, f"tag{i % 3}", u * i % 4, float((u * 7 + i * 5) % 9 + 1) / 2) for u in range(12) for i in range(9) if (u + i) % 4]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, genres string, week long, rating double")
+    keys, none = ["item_id", "user_id", "genres", "week"], float("inf")
+    choices = [[lam if s >> j & 1 else none for s in range(16)] for j, lam in enumerate((2.0, 3.0, 4.0, 5.0))]
+    sums, widths = fitting._array_sums, []
+    monkeypatch.setattr(fitting, "_array_sums", lambda c, size: widths.append((c, size)) or sums(c, size))
+    together = fit_effects(df, keys, [0.0] * 16, step_lams=choices)
+    assert [size for c, size in widths if c == "_res"] == [2, 4, 8]
+
+    scored = together.predictions(df).orderBy("user_id", "item_id").collect()
+    for s in (0, 5, 11, 15):
+        alone = fit_effects(df, keys, [0.0], step_lams=[[lams[s]] for lams in choices])
+        want = [r.pred[0] for r in alone.predictions(df).orderBy("user_id", "item_id").collect()]
+        assert [r.pred[s] for r in scored] == pytest.approx(want)
