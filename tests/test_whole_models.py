@@ -41,6 +41,22 @@ def test_joint_effects_match_the_dense_solution(spark):
     assert prediction == pytest.approx(y.mean() + want["item_id", 3] + want["genres", None], abs=1e-6)
 
 
+def test_joint_effects_settle_in_a_few_steps(spark):
+    # Weakly penalised effects of items and of their tags and ages can stand in for each other.
+    rng = random.Random(3)
+    rows = [(u, i, f"tag{i % 5}", i % 4, rng.choice([0.5, 2.0, 3.5, 5.0])) for u in range(60) for i in rng.sample(range(40), 25)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, genres string, age int, rating double")
+    keys = ["item_id", "user_id", "genres", "age"]
+    model = fit_joint_effects(df, keys, 0.05, tolerance=0.0, most_steps=6)
+
+    columns = [(c, v) for c in (1, 0, 2, 3) for v in sorted({r[c] for r in rows})]
+    x = np.array([[float(r[c] == v) for c, v in columns] for r in rows])
+    y = np.array([r[4] for r in rows])
+    b = np.linalg.solve(x.T @ x + 0.05 * np.eye(x.shape[1]), x.T @ (y - y.mean()))
+    got = {(s.key, r[0]): r.eff[0] for s in model.steps for r in s.table.collect()}
+    assert got == pytest.approx({(("user_id", "item_id", "genres", "age")[c], v): e for (c, v), e in zip(columns, b)}, abs=1e-3)
+
+
 def test_joint_effects_of_the_small_tables(spark, small):
     scored = whole_models.joint_effects_model(spark, small)
     n, error = scored.agg(F.count("prediction"), F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)))).first()
