@@ -172,3 +172,21 @@ def test_slots_with_equal_penalties_so_far_are_summed_once(spark, monkeypatch):
         alone = fit_effects(df, keys, [0.0], step_lams=[[lams[s]] for lams in choices])
         want = [r.pred[0] for r in alone.predictions(df).orderBy("user_id", "item_id").collect()]
         assert [r.pred[s] for r in scored] == pytest.approx(want)
+
+
+def test_rating_rows_never_carry_the_effects_of_two_keys(spark, monkeypatch):
+    rows = [(u, i, u * i % 4, float((u * 7 + i * 5) % 9 + 1) / 2) for u in range(8) for i in range(6) if (u + i) % 4]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, week long, rating double")
+    attach, carried = fitting.lookup, []
+    monkeypatch.setattr(fitting, "lookup", lambda r, *a, **k: carried.append(set(r.columns)) or attach(r, *a, **k))
+    fit_effects(df, ["item_id", "user_id", "week"], [0.0, 2.0])
+    of_ratings = [c for c in carried if "n" not in c]
+    assert len(of_ratings) == 3 and all(c <= set(df.columns) for c in of_ratings)
+
+
+def test_errors_count_unrated_rows_but_leave_them_out_of_the_mean(spark, fitted):
+    test = frame(spark, [*TEST, (1, 30, None), (9, 99, 3.5)])
+    n, curves = fitted.rmse(test, [0, 2])
+    assert n == 5 and curves[0][0] == pytest.approx(math.sqrt(3 * 1.080123**2 / 4), abs=1e-6)
+    assert curves[2][1] == pytest.approx(math.sqrt(3 * 0.396746**2 / 4), abs=1e-6)
+    assert fitted.rmse(test.limit(0), [2]) == (0, {2: [None] * 3})
