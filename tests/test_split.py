@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from ratecraft.operators.split import mark_candidates
+from ratecraft.operators.split import hashed, mark_candidates
 from ratecraft.plans import common
 from ratecraft.session import shared_dir
 
@@ -52,3 +52,18 @@ def test_equal_rows_at_the_cut_off_fill_the_quota_exactly(spark):
     rows = spark.range(40).selectExpr("1L AS user_id", "id % 2 AS item_id", "5L AS ts", "3.0D AS rating")
     marked = mark_candidates(rows, 1, p=0.25)
     assert marked.count() == 40 and marked.filter("candidate").count() == 10
+
+
+def test_each_stage_counts_its_rows_once(spark):
+    passes = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def taking_part(user):
+        passes.add(1)
+        return user > 0
+
+    rows = hashed(spark.range(1, 101).selectExpr("id AS user_id", "id % 5 AS item_id", "5L AS ts", "id % 10 / 2D AS rating"), [1])
+    marked = mark_candidates(rows, 1, among=taking_part("user_id"))
+    # Once for all counts; the rows around the cut-offs are few.
+    assert 100 <= passes.value < 200
+    assert marked.filter("candidate").count() >= 10
